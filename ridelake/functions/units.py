@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,15 +12,17 @@ METRES_PER_MILE = 1609.344
 
 def _round_half_up(value: Column, places: int) -> Column:
     # Round a decimal rather than a double so that 1.005 becomes 1.01, not 1.0.
-    return F.round(value.cast("decimal(38,12)"), places).cast("double")
+    return F.round(value, places).cast("double")
 
 
 def metres_to_miles(metres: Column, places: int = 2) -> Column:
-    return _round_half_up(metres.cast("decimal(38,12)") / F.lit(METRES_PER_MILE), places)
+    """Miles rounded half up, computed in exact decimal arithmetic."""
+    return _round_half_up(metres.cast("decimal(20,0)") / F.lit(Decimal(str(METRES_PER_MILE))), places)
 
 
 def seconds_to_minutes(seconds: Column, places: int = 1) -> Column:
-    return _round_half_up(seconds.cast("decimal(38,12)") / F.lit(60), places)
+    """Minutes rounded half up, computed in exact decimal arithmetic."""
+    return _round_half_up(seconds.cast("decimal(20,0)") / F.lit(Decimal(60)), places)
 
 
 def ratio_2dp(numerator: Column, denominator: Column, places: int = 2) -> Column:
