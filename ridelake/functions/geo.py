@@ -21,4 +21,7 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dphi = phi2 - phi1
     dlmb = F.radians(lon2.cast("double")) - F.radians(lon1.cast("double"))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2.0 * radius_m) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    root = F.sqrt(a)
+    # Not ``least``: it skips nulls, which would turn a missing coordinate into a distance.
+    clamped = F.when(root > 1.0, F.lit(1.0)).otherwise(root)
+    return F.lit(2.0 * radius_m) * F.asin(clamped)

@@ -7,11 +7,32 @@ or as Parquet (read by name). ``RAW`` uses the raw header names; the cleaning jo
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 
+_SIMPLE = {
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "timestamp": T.TimestampType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE[name]
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A flat schema from ``name type, name type, ...`` (types listed in ``_SIMPLE`` or decimal)."""
+    # Commas inside decimal(p,s) are not column separators.
+    parts = re.split(r",\s*(?![^(]*\))", spec.strip())
+    return T.StructType([T.StructField(n, _type(t), True) for n, t in (p.split() for p in parts)])
 
 
 # Person columns shared by drivers and riders, raw header names.
@@ -55,12 +76,25 @@ RAW_DEMOGRAPHICS = _schema("block_group string, median_income int, median_age de
 
 RAW_ACCESS_LOG = _schema("value string")
 
-RAW_POSTS = _schema(
-    "id bigint, created_at timestamp, lang string, text string, "
-    "user struct<id: bigint, screen_name: string, follower_count: bigint>, "
-    "entities struct<hashtags: array<string>, "
-    "urls: array<struct<url: string, expanded_url: string, indices: array<bigint>>>>"
-)
+RAW_POSTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("user", T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("screen_name", T.StringType()),
+        T.StructField("follower_count", T.LongType()),
+    ])),
+    T.StructField("entities", T.StructType([
+        T.StructField("hashtags", T.ArrayType(T.StringType())),
+        T.StructField("urls", T.ArrayType(T.StructType([
+            T.StructField("url", T.StringType()),
+            T.StructField("expanded_url", T.StringType()),
+            T.StructField("indices", T.ArrayType(T.LongType())),
+        ]))),
+    ])),
+])
 
 RAW_DURATION_REQUESTS = _schema("request_id bigint, received_at timestamp, body string")
 
