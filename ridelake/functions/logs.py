@@ -46,18 +46,34 @@ def is_listen(line: Column) -> Column:
     return line.contains(LISTEN_MARKER)
 
 
-def listen_fields(line: Column) -> dict[str, Column]:
-    """User, artist and repaired play count of a listen line (nulls when the shape differs)."""
-    def group(i: int) -> Column:
-        return F.regexp_extract(line, LISTEN_PATTERN, i)
+def listen_texts(line: Column) -> dict[str, Column]:
+    """The raw artist, play-count and user texts of a listen line ('' when the shape differs)."""
+    return {
+        "artist_text": F.regexp_extract(line, LISTEN_PATTERN, 1),
+        "playcount_text": F.regexp_extract(line, LISTEN_PATTERN, 2),
+        "user_text": F.regexp_extract(line, LISTEN_PATTERN, 3),
+    }
 
+
+def listen_values(artist_text: Column, playcount_text: Column, user_text: Column) -> dict[str, Column]:
+    """Typed user, artist and repaired play count from the texts of :func:`listen_texts`."""
     return {
-        "user": strict_int(group(3)),
-        "artist": strict_int(group(1)),
-        "playcount": repair_binary_count(strict_int(group(2))),
+        "user": strict_int(user_text),
+        "artist": strict_int(artist_text),
+        "playcount": repair_binary_count(strict_int(playcount_text)),
     }
 
 
+def listen_fields(line: Column) -> dict[str, Column]:
+    """User, artist and repaired play count of a listen line in one expression each.
+
+    Convenient on small inputs; on large ones select :func:`listen_texts` first and then
+    :func:`listen_values`, so that each regular expression runs once per line.
+    """
+    t = listen_texts(line)
+    return listen_values(t["artist_text"], t["playcount_text"], t["user_text"])
+
+
 def log_request(line: Column) -> Column:
     """The quoted ``GET ...`` request of a line, or ``''`` when there is none."""
     return F.regexp_extract(line, REQUEST_PATTERN, 1)

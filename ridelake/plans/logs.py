@@ -13,16 +13,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.logs import is_listen, listen_fields, log_day, log_request
+from ridelake.functions.logs import (
+    is_listen,
+    listen_texts,
+    listen_values,
+    log_day,
+    log_request,
+)
 from ridelake.sources.raw import read_raw
 from ridelake.sources.workspace import output_path
 
 
-def parse_listens(lines: DataFrame, value: str = "value") -> DataFrame:
-    """``user, artist, playcount`` for each listen line (``/listen?``), nulls kept."""
-    f = listen_fields(F.col(value))
-    return lines.where(is_listen(F.col(value))).select(
-        f["user"].alias("user"), f["artist"].alias("artist"), f["playcount"].alias("playcount"))
+def parse_listens(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``user, artist, playcount`` for each listen line (``/listen?``), nulls kept.
+
+    The pattern's groups are extracted in their own projection and typed in the next one: the
+    typed values refer to each text several times, and Spark keeps the projections apart rather
+    than repeat an expensive expression, so each regular expression runs once per line. Callers
+    should not filter on the typed fields before aggregating (Spark would push the filter below
+    the projections and evaluate the patterns again inside it); aggregate with null-ignoring
+    functions and drop null groups afterwards, as :func:`artist_totals` does.
+    """
+    texts = listen_texts(F.col(value))
+    extracted = lines.where(is_listen(F.col(value))).select(
+        *keep, *[c.alias(n) for n, c in texts.items()])
+    v = listen_values(F.col("artist_text"), F.col("playcount_text"), F.col("user_text"))
+    return extracted.select(*keep, v["user"].alias("user"), v["artist"].alias("artist"),
+                            v["playcount"].alias("playcount"))
 
 
 def listens(spark: SparkSession, root: str) -> DataFrame:
@@ -55,15 +72,23 @@ def log_request_lines(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def artist_totals(parsed: DataFrame) -> DataFrame:
-    """Per artist: total plays, listens and distinct listeners over complete listens."""
-    ok = parsed.where(F.col("artist").isNotNull() & F.col("playcount").isNotNull())
-    per_user = ok.groupBy("artist", "user").agg(
-        F.sum("playcount").alias("plays"), F.count(F.lit(1)).alias("n"))
-    return per_user.groupBy("artist").agg(
+    """Per artist: total plays, listens and distinct listeners over listens with a play count.
+
+    Two partial aggregations, (artist, user) then artist, so a hot artist or user sends one
+    partial row per task. Listens without a count are ignored by ``sum``/``count(playcount)``
+    rather than filtered out first, and artist groups are checked only after aggregating.
+    """
+    per_user = parsed.groupBy("artist", "user").agg(
+        F.sum("playcount").alias("plays"), F.count("playcount").alias("n"))
+    totals = per_user.groupBy("artist").agg(
         F.sum("plays").cast("bigint").alias("total_plays"),
         F.sum("n").cast("bigint").alias("listens"),
-        F.count("user").alias("listeners"),
+        F.count(F.when(F.col("n") > 0, F.col("user"))).alias("listeners"),
+        # count(artist) is 0 only for the null-artist group; unlike a test on the grouping key,
+        # a test on this aggregate stays above the aggregation.
+        F.count("artist").alias("__present"),
     )
+    return totals.where((F.col("__present") > 0) & (F.col("listens") > 0)).drop("__present")
 
 
 def top_artists(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -78,11 +103,9 @@ def top_artists(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def daily_listeners_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct listeners per calendar day of the log (HyperLogLog++)."""
-    lines = read_raw(spark, root, "access_log")
-    f = listen_fields(F.col("value"))
-    day = log_day(F.col("value"))
-    parsed = lines.where(is_listen(F.col("value"))).select(f["user"].alias("user"),
-                                                          day.alias("day"))
-    return parsed.where(F.col("user").isNotNull() & F.col("day").isNotNull()).groupBy("day").agg(
-        F.approx_count_distinct("user", rsd).alias("listeners_approx"))
+    lines = read_raw(spark, root, "access_log").withColumn("day", log_day(F.col("value")))
+    parsed = parse_listens(lines, keep=("day",))
+    # approx_count_distinct ignores null users, so no filter on the parsed field is needed.
+    daily = parsed.groupBy("day").agg(F.approx_count_distinct("user", rsd).alias("listeners_approx"))
+    return daily.where(F.col("day").isNotNull() & (F.col("listeners_approx") > 0))
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.logs import hour_start_utc, is_listen, listen_fields, log_instant
+from ridelake.functions.logs import hour_start_utc, log_instant
+from ridelake.plans.logs import parse_listens
 from ridelake.sources.schemas import RAW_ACCESS_LOG
 from ridelake.streaming.changelog import batch_writer, init_sink, read_latest
 
@@ -28,21 +29,20 @@ def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
     return reader.parquet(source)
 
 
-def _complete_listens(lines: DataFrame) -> DataFrame:
-    f = listen_fields(F.col("value"))
-    parsed = lines.where(is_listen(F.col("value"))).select(
-        "value", f["user"].alias("user"), f["artist"].alias("artist"),
-        f["playcount"].alias("playcount"))
-    return parsed.where(F.col("artist").isNotNull() & F.col("playcount").isNotNull())
+def _counted(artist: str = "artist", playcount: str = "playcount") -> F.Column:
+    """True for a listen that counts: artist and play count both present."""
+    return F.col(artist).isNotNull() & F.col(playcount).isNotNull()
 
 
 def run_artist_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Process every available log file into per-(artist, user) running totals, then stop."""
     init_sink(spark, sink, ARTIST_STATE)
-    listens = _complete_listens(log_stream(spark, source, max_files_per_trigger))
+    # Aggregate every parsed listen and leave uncounted ones out through the aggregates, so no
+    # filter on the parsed fields sits in front of the parse (see ``parse_listens``).
+    listens = parse_listens(log_stream(spark, source, max_files_per_trigger))
     totals = listens.groupBy("artist", "user").agg(
-        F.sum("playcount").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("listens"))
+        F.sum("playcount").cast("bigint").alias("plays"), F.count("playcount").alias("listens"))
     q = (totals.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -51,11 +51,13 @@ def run_artist_totals(spark: SparkSession, source: str, sink: str, checkpoint: s
 def artist_totals_table(spark: SparkSession, sink: str) -> DataFrame:
     """``artist, total_plays, listens, listeners`` from the latest running totals."""
     latest = read_latest(spark, sink, ["artist", "user"], ARTIST_STATE)
-    return latest.groupBy("artist").agg(
+    totals = latest.groupBy("artist").agg(
         F.sum("plays").cast("bigint").alias("total_plays"),
         F.sum("listens").cast("bigint").alias("listens"),
-        F.count("user").alias("listeners"),
+        F.count(F.when(F.col("listens") > 0, F.col("user"))).alias("listeners"),
+        F.count("artist").alias("__present"),
     )
+    return totals.where((F.col("__present") > 0) & (F.col("listens") > 0)).drop("__present")
 
 
 def run_hourly_listens(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -63,19 +65,21 @@ def run_hourly_listens(spark: SparkSession, source: str, sink: str, checkpoint:
                        watermark: str | None = None) -> None:
     """Process every available log file into listens and plays per UTC hour, then stop."""
     init_sink(spark, sink, HOURLY_STATE)
-    listens = _complete_listens(log_stream(spark, source, max_files_per_trigger)).withColumn(
-        "instant", log_instant(F.col("value"))).where(F.col("instant").isNotNull())
+    listens = parse_listens(log_stream(spark, source, max_files_per_trigger), keep=("value",)
+                            ).withColumn("instant", log_instant(F.col("value")))
     if watermark:
         listens = listens.withWatermark("instant", watermark)
         key = F.window("instant", "1 hour").getField("start").alias("hour_start")
     else:
         key = hour_start_utc(F.col("instant")).alias("hour_start")
     hourly = listens.groupBy(key).agg(
-        F.count(F.lit(1)).alias("listens"), F.sum("playcount").cast("bigint").alias("plays"))
+        F.count(F.when(_counted(), 1)).alias("listens"),
+        F.sum(F.when(_counted(), F.col("playcount"))).cast("bigint").alias("plays"))
     q = (hourly.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def hourly_table(spark: SparkSession, sink: str) -> DataFrame:
-    return read_latest(spark, sink, ["hour_start"], HOURLY_STATE)
+    latest = read_latest(spark, sink, ["hour_start"], HOURLY_STATE)
+    return latest.where(F.col("hour_start").isNotNull() & (F.col("listens") > 0))
