@@ -41,10 +41,12 @@ def prefixed(df: DataFrame, prefix: str, keep: Iterable[str] = (),
 def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are full copies.
 
-    Runs as a hash aggregate on the key with a map-side partial step, so repeated rows are
-    dropped before the shuffle.
+    The rows are hash-partitioned on the key and de-duplicated whole within each partition:
+    one exchange, a hash aggregate (``dropDuplicates(keys)`` would keep ``first`` values and
+    need a sort-based aggregate), and an output partitioned by the key, which later joins and
+    aggregations on that key reuse without another shuffle.
     """
-    return df.dropDuplicates(keys)
+    return df.repartition(*keys).distinct()
 
 
 def join_match_flags(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

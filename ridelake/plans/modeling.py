@@ -114,8 +114,21 @@ def duration_trend(spark: SparkSession, root: str) -> DataFrame:
 
 # Five-star classifier -----------------------------------------------------------------------
 
+def _materialised(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the workspace and read it back.
+
+    Iterative fits scan their input many times; reading a written table instead of re-running
+    the joins that built it keeps every pass cheap and lets a lost task re-read files instead of
+    recomputing the lineage.
+    """
+    path = output_path(spark, "inputs", name, spark.sparkContext.applicationId)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _modeling(spark: SparkSession, root: str) -> DataFrame:
-    return _memo(spark, root, "modeling_data", lambda: modeling_data(joined_from_raw(spark, root))[0])
+    return _memo(spark, root, "modeling_data", lambda: _materialised(
+        spark, modeling_data(joined_from_raw(spark, root))[0], "modeling_data"))
 
 
 def rating_modeling_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -203,6 +216,9 @@ def rating_lasso_kfold(spark: SparkSession, root: str) -> DataFrame:
 def _forest(spark: SparkSession, root: str):
     def fit():
         rows = joined_all_from_raw(spark, root).where(F.col("star_rating").isNotNull())
+        rows = _materialised(spark, rows.select(
+            "ride_id", "cancelled", "star_rating", "review", "vehicle_year", "vehicle_color",
+            "CloudCover"), "forest_rows")
         train, test = _split(rows, 0.7)
         tvs_model, grid, forest = cls.tune_forest(train, seed=SEED)
         path = output_path(spark, "models", "rating_forest")

@@ -67,8 +67,9 @@ def driver_moving_rating(spark: SparkSession, root: str) -> DataFrame:
 def rider_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each ride with its rider's running ride count and running distance in time order."""
     rides = _rides(spark, root).where(F.col("date_time").isNotNull())
-    out = win.running_totals(rides, "rider_id", ["date_time", "id"], "distance",
-                             "running_rides", "running_distance")
+    # Ride times have minute precision, so each rider splits into at most one group per minute.
+    out = win.running_totals_split(rides, "rider_id", "date_time", "id", "distance",
+                                   "running_rides", "running_distance")
     return out.select(F.col("id").alias("ride_id"), "rider_id", "running_rides",
                       F.col("running_distance").cast("bigint"))
 
@@ -76,8 +77,8 @@ def rider_running_totals(spark: SparkSession, root: str) -> DataFrame:
 def driver_ride_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Each ride ranked within its driver by distance (descending, then ride id)."""
     rides = _rides(spark, root).where(F.col("distance").isNotNull())
-    out = win.rank_family(rides, "driver_id", [F.col("distance").desc(), F.col("id").asc()],
-                          "distance")
+    # Distances are whole metres, so each driver splits into at most one group per metre.
+    out = win.rank_family_split(rides, "driver_id", "distance", "id", descending=True)
     return out.select(
         F.col("id").alias("ride_id"), "driver_id", "distance",
         F.col("rank").cast("int"), F.col("dense_rank").cast("int"), "percent_rank",

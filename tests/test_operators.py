@@ -187,3 +187,31 @@ def test_spread_pick_is_capped_per_group_and_repeatable(spark):
     b = windows.spread_pick(df.repartition(7), "g", 50, "id", 9)
     assert {r["id"] for r in a.collect()} == {r["id"] for r in b.collect()}
     assert {r["g"]: r["count"] for r in a.groupBy("g").count().collect()} == {"x": 50, "y": 50}
+
+
+def _tied(spark):
+    rnd = random.Random(2)
+    rows = []
+    for i in range(3000):
+        k = "hot" if i % 3 == 0 else f"k{rnd.randint(0, 40)}"
+        rows.append((f"id{i:05d}", k, rnd.choice([None] + list(range(0, 30))), rnd.choice([None, 1, 2, 3])))
+    rows += [("solo", "one", 5, 2), ("pair1", "two", 5, None), ("pair2", "two", 5, None)]
+    return spark.createDataFrame(rows, "id string, k string, v int, m int")
+
+
+def test_split_rank_family_equals_plain_windows(spark):
+    d = _tied(spark).where(F.col("v").isNotNull())
+    cols = ["id", "rank", "dense_rank", "percent_rank", "cume_dist", "quartile", "prev_value",
+            "next2_value"]
+    for desc in (True, False):
+        a = windows.rank_family(d, "k", "v", "id", desc).select(*cols)
+        b = windows.rank_family_split(d, "k", "v", "id", desc, null_safe=True).select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_split_running_totals_equal_plain_windows(spark):
+    df = _tied(spark)
+    a = windows.running_totals(df, "k", ["v", "id"], "m", "n", "s").select("id", "n", "s")
+    b = windows.running_totals_split(df, "k", "v", "id", "m", "n", "s", null_safe=True).select(
+        "id", "n", "s")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
