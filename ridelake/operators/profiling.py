@@ -246,3 +246,12 @@ def pair_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         if a != b:
             rows.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), F.col(name).alias("corr")))
     return wide.select(F.inline(F.array(*rows)))
+
+
+def shape(df: DataFrame) -> DataFrame:
+    """``column, position, data_type`` per column plus the row count, as one table."""
+    rows = df.groupBy().count().first()[0]
+    spec = [(f.name, i, f.dataType.simpleString(), rows, len(df.columns))
+            for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(
+        spec, "column string, position int, data_type string, rows bigint, columns int")

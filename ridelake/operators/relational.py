@@ -97,3 +97,24 @@ def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def rename_all(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
+
+
+class cached:
+    """Context manager that persists a frame for reuse and always releases it.
+
+    ``with cached(df) as c: ...`` runs the block with ``c`` persisted (memory, spilling to disk);
+    the cache is dropped when the block ends, even on error. A lost executor only costs a
+    recomputation of its cached blocks from lineage.
+    """
+
+    def __init__(self, df: DataFrame, storage_level=None):
+        from pyspark import StorageLevel
+
+        self.df = df
+        self.level = storage_level or StorageLevel.MEMORY_AND_DISK
+
+    def __enter__(self) -> DataFrame:
+        return self.df.persist(self.level)
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()

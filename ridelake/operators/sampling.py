@@ -77,3 +77,18 @@ def export_sample(df: DataFrame, fraction: float, max_rows: int, seed: int) -> D
         elif isinstance(f.dataType, T.DateType):
             casts[f.name] = F.col(f.name).cast("timestamp")
     return df.sample(fraction=fraction, seed=seed).limit(max_rows).withColumns(casts)
+
+
+def sample_by(df: DataFrame, by: str, fractions: Mapping[str, float], seed: int) -> DataFrame:
+    """Spark's own stratified sample (per-partition draws); unlisted strata give no rows."""
+    return df.sampleBy(by, dict(fractions), seed)
+
+
+def random_columns(df: DataFrame, seed: int) -> DataFrame:
+    """Add a uniform [0, 1) draw, a Bernoulli(0.25) flag and a normal(42, sd 2) draw per row."""
+    u = F.rand(seed)
+    return df.withColumns({
+        "uniform": u,
+        "bernoulli": (F.rand(seed + 1) < 0.25).cast("int"),
+        "normal": F.lit(42.0) + F.lit(2.0) * F.randn(seed + 2),
+    })

@@ -220,7 +220,8 @@ def _forest(spark: SparkSession, root: str):
             "ride_id", "cancelled", "star_rating", "review", "vehicle_year", "vehicle_color",
             "CloudCover"), "forest_rows")
         train, test = _split(rows, 0.7)
-        tvs_model, grid, forest = cls.tune_forest(train, seed=SEED)
+        tvs_model, grid, forest = cls.tune_forest(
+            train, seed=SEED, parallelism=min(8, spark.sparkContext.defaultParallelism))
         path = output_path(spark, "models", "rating_forest")
         tvs_model.bestModel.write().overwrite().save(path)
         reloaded = PipelineModel.load(path)

@@ -361,3 +361,19 @@ def rider_profile_completeness(spark: SparkSession, root: str) -> DataFrame:
     second = filled_count.select(F.lit("filled_unknown").alias("measure"),
                                  F.col("filled_unknown").cast("bigint").alias("riders"))
     return first.unionByName(second)
+
+
+def rides_by_hour_udf(spark: SparkSession, root: str) -> DataFrame:
+    """Rides per local hour computed with the Python UDF extension point (same as the native job)."""
+    from ridelake.functions.udfs import hour_of_day
+
+    return _rides(spark, root).groupBy(hour_of_day(F.col("date_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("rides"))
+
+
+def rides_by_weekday_udf(spark: SparkSession, root: str) -> DataFrame:
+    """Rides per weekday (Monday 0) with the Python UDF extension point."""
+    from ridelake.functions.udfs import weekday_monday0
+
+    return _rides(spark, root).groupBy(weekday_monday0(F.col("date_time")).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("rides"))

@@ -114,3 +114,27 @@ def test_text_helpers_and_null_behaviour(spark):
 def test_logistic_helpers(spark):
     got = one(spark, units.logit(units.expit(F.col("x"))), "x double", [(0.3,), (-2.0,)])
     assert got == pytest.approx([0.3, -2.0])
+
+
+def test_python_udfs_equal_native_functions(spark):
+    from ridelake.functions import udfs
+
+    rows = [(dt.datetime(2026, 1, 4, 23, 59),), (dt.datetime(2026, 7, 21, 5, 51),), (None,)]
+    df = spark.createDataFrame(rows, "t timestamp")
+    got = df.select(udfs.hour_of_day("t"), F.hour("t"), udfs.weekday_monday0("t"), F.weekday("t")).collect()
+    assert all(r[0] == r[1] and r[2] == r[3] for r in got)
+    pts = spark.createDataFrame([(36.12, -86.67, 33.94, -118.40)], "a double, b double, c double, d double")
+    v = pts.select(udfs.haversine_vectorised("a", "b", "c", "d")).first()[0]
+    assert v == pytest.approx(2887259.9506071107, rel=1e-12)
+
+
+def test_random_columns_and_cached(spark):
+    from ridelake.operators import relational, sampling
+
+    df = sampling.random_columns(spark.range(20000), 5)
+    with relational.cached(df) as c:
+        stats = c.agg(F.avg("uniform"), F.avg("bernoulli"), F.avg("normal"), F.stddev("normal")).first()
+        assert c.is_cached
+    assert not df.is_cached
+    assert stats[0] == pytest.approx(0.5, abs=0.02) and stats[1] == pytest.approx(0.25, abs=0.02)
+    assert stats[2] == pytest.approx(42, abs=0.1) and stats[3] == pytest.approx(2, abs=0.1)
