@@ -148,11 +148,27 @@ def _ordered_window(measure: str, key: str):
 
 
 def collect_sets(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Sorted distinct values and sorted values with repeats per key."""
-    return df.groupBy(key).agg(
-        F.sort_array(F.collect_set(value)).alias("set"),
-        F.sort_array(F.collect_list(value)).alias("list"),
+    """Sorted distinct values and sorted values with repeats per key.
+
+    Rows are first counted per (key, value) with a partial aggregation; each key then gathers
+    only its distinct values with their counts, and the list with repeats is rebuilt from the
+    counts (``array_repeat``). No task ever holds a key's raw rows, however many it has.
+    Null values are left out, as ``collect_list`` does.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(
+        F.count(F.lit(1)).alias("__n"))
+    per_key = counts.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("__n").alias("n"))))
+        .alias("__vc"))
+    keys = df.select(key).distinct()
+    out = keys.join(per_key, key, "left").select(
+        key,
+        F.coalesce(F.transform("__vc", lambda e: e["v"]), F.array().cast(
+            f"array<{df.schema[value].dataType.simpleString()}>")).alias("set"),
+        F.coalesce(F.flatten(F.transform("__vc", lambda e: F.array_repeat(e["v"], e["n"].cast("int")))),
+                   F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")).alias("list"),
     )
+    return out
 
 
 def rollup_levels(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
