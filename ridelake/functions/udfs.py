@@ -19,25 +19,38 @@ from pyspark.sql.types import DoubleType, IntegerType
 from ridelake.functions.geo import EARTH_RADIUS_M
 
 
-def _hour(ts: _dt.datetime | None) -> int | None:
-    return None if ts is None else ts.hour
+# UDF bodies are defined inside factories so that Spark ships them to Python workers by value;
+# workers then need no import path to this package.
 
+def _hour_udf():
+    def hour(ts: _dt.datetime | None) -> int | None:
+        return None if ts is None else ts.hour
 
-def _weekday(ts: _dt.datetime | None) -> int | None:
-    return None if ts is None else ts.weekday()
+    return F.udf(hour, IntegerType(), useArrow=True)
+
+
+def _weekday_udf():
+    def weekday(ts: _dt.datetime | None) -> int | None:
+        return None if ts is None else ts.weekday()
+
+    return F.udf(weekday, IntegerType(), useArrow=True)
+
+
+def _haversine_udf():
+    radius = EARTH_RADIUS_M
+
+    def haversine(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+        p1, p2 = np.radians(lat1.astype(float)), np.radians(lat2.astype(float))
+        dphi = p2 - p1
+        dlmb = np.radians(lon2.astype(float)) - np.radians(lon1.astype(float))
+        a = np.sin(dphi / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlmb / 2) ** 2
+        return pd.Series(2 * radius * np.arcsin(np.minimum(1.0, np.sqrt(a))))
+
+    return F.pandas_udf(haversine, DoubleType())
 
 
 # Hour of day (0-23) and weekday with Monday 0, as Arrow-batched row UDFs.
-hour_of_day = F.udf(_hour, IntegerType(), useArrow=True)
-weekday_monday0 = F.udf(_weekday, IntegerType(), useArrow=True)
-
-
-@F.pandas_udf(DoubleType())
-def haversine_vectorised(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series,
-                         lon2: pd.Series) -> pd.Series:
-    """Great-circle metres with numpy over Arrow batches; NaN where an input is null."""
-    p1, p2 = np.radians(lat1.astype(float)), np.radians(lat2.astype(float))
-    dphi = p2 - p1
-    dlmb = np.radians(lon2.astype(float)) - np.radians(lon1.astype(float))
-    a = np.sin(dphi / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlmb / 2) ** 2
-    return pd.Series(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1.0, np.sqrt(a))))
+hour_of_day = _hour_udf()
+weekday_monday0 = _weekday_udf()
+# Great-circle metres with numpy over Arrow batches; NaN where an input is null.
+haversine_vectorised = _haversine_udf()
