@@ -20,6 +20,7 @@ from ridelake.functions.logs import (
     log_day,
     log_request,
 )
+from ridelake.operators.aggregates import approx_distinct
 from ridelake.sources.raw import read_raw
 from ridelake.sources.workspace import output_path
 
@@ -101,11 +102,11 @@ def top_artists(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
                       "listeners")
 
 
-def daily_listeners_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct listeners per calendar day of the log (HyperLogLog++)."""
+def daily_listeners_approx(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct listeners per calendar day of the log (mergeable HLL sketches)."""
     lines = read_raw(spark, root, "access_log").withColumn("day", log_day(F.col("value")))
     parsed = parse_listens(lines, keep=("day",))
-    # approx_count_distinct ignores null users, so no filter on the parsed field is needed.
-    daily = parsed.groupBy("day").agg(F.approx_count_distinct("user", rsd).alias("listeners_approx"))
+    # The sketch ignores null users, so no filter on the parsed field is needed.
+    daily = parsed.groupBy("day").agg(approx_distinct("user", lg_config_k).alias("listeners_approx"))
     return daily.where(F.col("day").isNotNull() & (F.col("listeners_approx") > 0))
 

@@ -135,11 +135,11 @@ def rider_service_sets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def distinct_riders_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct riders per service and month (HyperLogLog++, ~1% standard error)."""
+def distinct_riders_approx(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct riders per service and month (mergeable HLL sketches)."""
     rides = _rides(spark, root).where(F.col("date_time").isNotNull())
     return rides.groupBy("service", month_start(F.col("date_time")).alias("month")).agg(
-        F.approx_count_distinct("rider_id", rsd).alias("riders_approx")
+        agg.approx_distinct("rider_id", lg_config_k).alias("riders_approx")
     )
 
 

@@ -215,3 +215,11 @@ def test_split_running_totals_equal_plain_windows(spark):
     b = windows.running_totals_split(df, "k", "v", "id", "m", "n", "s", null_safe=True).select(
         "id", "n", "s")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hll_sketch_estimate_is_close_for_large_and_small_groups(spark):
+    df = spark.range(300000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    df = df.unionByName(spark.createDataFrame([(9, 1), (9, 1), (9, 2)], "g long, v long"))
+    got = {r["g"]: r["n"] for r in df.groupBy("g").agg(aggregates.approx_distinct("v").alias("n")).collect()}
+    assert got[9] == 2
+    assert all(abs(got[g] - 100000) <= 0.03 * 100000 for g in range(3))
