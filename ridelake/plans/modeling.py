@@ -78,6 +78,10 @@ def duration_isotonic_fit(spark: SparkSession, root: str) -> DataFrame:
     return distances.select("distance", score_column(spark, knots, F.col("distance")).alias("fitted"))
 
 
+# Null marker of the tab-separated predictions.
+TSV_NULL = "\\N"
+
+
 def score_rides_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score every clean ride's distance with the saved curve; write TSV with a header."""
     knots = load_knots(duration_model_path(spark, root))
@@ -86,11 +90,18 @@ def score_rides_batch(spark: SparkSession, root: str, out: str | None = None) ->
         F.col("id").alias("ride_id"), "distance",
         score_column(spark, knots, F.col("distance")).alias("predicted_duration"))
     path = out or output_path(spark, "predictions")
+    # Nulls are written as \N: a row of empty fields would be read back as a blank line.
     scored.select("distance", "predicted_duration").write.mode("overwrite").option(
-        "sep", "\t").option("header", True).csv(path)
+        "sep", "\t").option("header", True).option("nullValue", TSV_NULL).csv(path)
     return scored
 
 
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Read the written predictions back with their types and nulls."""
+    return (spark.read.schema("distance int, predicted_duration double").option("sep", "\t")
+            .option("header", True).option("nullValue", TSV_NULL).csv(path))
+
+
 def prediction_summary(scored: DataFrame) -> DataFrame:
     """count, mean, stddev, min, quartiles and max of the predictions."""
     return scored.select("predicted_duration").summary()
