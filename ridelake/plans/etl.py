@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.dates import parse_minute_time
 from ridelake.functions.text import block_group
-from ridelake.operators.relational import bounded_broadcast, dedupe_by_key, prefixed
+from ridelake.operators.relational import (
+    bounded_broadcast,
+    dedupe_by_key,
+    is_bounded,
+    prefixed,
+)
 from ridelake.sources.raw import read_raw
 from ridelake.sources.workspace import output_path
 
@@ -137,14 +142,11 @@ def build_joined_all(joined: DataFrame, demographics: DataFrame, weather: DataFr
     the fact table is not shuffled for these joins.
     """
     inc = demographics.select("block_group", "median_income")
-    dinc = bounded_broadcast(
-        inc.withColumnsRenamed({"block_group": "__dbg", "median_income": "driver_median_income"}),
-        DEMOGRAPHICS_MAX_ROWS,
-    )
-    rinc = bounded_broadcast(
-        inc.withColumnsRenamed({"block_group": "__rbg", "median_income": "rider_median_income"}),
-        DEMOGRAPHICS_MAX_ROWS,
-    )
+    small = is_bounded(inc, DEMOGRAPHICS_MAX_ROWS)
+    dinc = inc.withColumnsRenamed({"block_group": "__dbg", "median_income": "driver_median_income"})
+    rinc = inc.withColumnsRenamed({"block_group": "__rbg", "median_income": "rider_median_income"})
+    if small:
+        dinc, rinc = F.broadcast(dinc), F.broadcast(rinc)
     w = bounded_broadcast(
         weather.drop("Station_ID").withColumnRenamed("Date", "__day"), WEATHER_MAX_ROWS
     )
@@ -203,6 +205,32 @@ def clean_demographics_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_job(spark, root, "demographics")
 
 
+def rides_with(spark: SparkSession, root: str, drivers: bool = False, riders: bool = False,
+               reviews: bool = False, weather: bool = False) -> DataFrame:
+    """Clean rides (``id`` as ``ride_id``) left-joined to only the dimensions a job reads.
+
+    Column names are those of the joined tables. Dimension keys are unique, so a left join never
+    changes the ride count; leaving out a dimension a job does not read saves a shuffle of the
+    whole ride table, which Spark cannot infer on its own.
+    """
+    out = clean(spark, root, "rides").withColumnRenamed("id", "ride_id")
+    if reviews:
+        rv = clean(spark, root, "ride_reviews").select(
+            F.col("ride_id").alias("__review_ride_id"), "review")
+        out = out.join(rv, out["ride_id"] == rv["__review_ride_id"], "left").drop("__review_ride_id")
+    if drivers:
+        out = out.join(prefixed(clean(spark, root, "drivers"), "driver_", keep_prefixes=("vehicle_",)),
+                       "driver_id", "left")
+    if riders:
+        out = out.join(prefixed(clean(spark, root, "riders"), "rider_"), "rider_id", "left")
+    if weather:
+        w = bounded_broadcast(
+            clean(spark, root, "weather").drop("Station_ID").withColumnRenamed("Date", "__day"),
+            WEATHER_MAX_ROWS)
+        out = out.join(w, F.to_date(out["date_time"]) == w["__day"], "left").drop("__day")
+    return out
+
+
 def joined_from_raw(spark: SparkSession, root: str) -> DataFrame:
     """The joined table built lazily from the raw tables."""
     return build_joined(

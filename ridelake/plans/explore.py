@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.dates import month_start
 from ridelake.functions.text import block_group
 from ridelake.operators import profiling as prof
 from ridelake.operators import windows as win
@@ -19,7 +18,7 @@ from ridelake.plans.etl import (
     WEATHER_MAX_ROWS,
     clean,
     joined_all_from_raw,
-    joined_from_raw,
+    rides_with,
 )
 from ridelake.sources.raw import read_raw
 
@@ -155,14 +154,15 @@ def ride_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def service_color_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Rides by service and vehicle colour with shares; nulls shown as ``missing``."""
-    out = prof.frequencies(joined_from_raw(spark, root).select("service", "vehicle_color"),
+    out = prof.frequencies(rides_with(spark, root, drivers=True).select("service", "vehicle_color"),
                            ["service", "vehicle_color"])
     return out.select("service", "vehicle_color", "rides", "share", "share_in_service")
 
 
 def five_star_by_feature(spark: SparkSession, root: str) -> DataFrame:
     """Share of five-star ratings per value of service, colour, vehicle year and reviewed."""
-    j = joined_from_raw(spark, root).where(~F.col("cancelled") & F.col("star_rating").isNotNull())
+    j = rides_with(spark, root, drivers=True, reviews=True).where(
+        ~F.col("cancelled") & F.col("star_rating").isNotNull())
     features = {
         "service": F.col("service"),
         "vehicle_color": F.col("vehicle_color"),
@@ -199,7 +199,8 @@ def rating_mean_interval(spark: SparkSession, root: str) -> DataFrame:
 
 def ride_pair_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every pair of distance, duration, rating and vehicle year."""
-    j = joined_from_raw(spark, root).select("distance", "duration", "star_rating", "vehicle_year")
+    j = rides_with(spark, root, drivers=True).select("distance", "duration", "star_rating",
+                                                     "vehicle_year")
     return prof.pair_correlations(j, ["distance", "duration", "star_rating", "vehicle_year"])
 
 

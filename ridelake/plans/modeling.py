@@ -23,7 +23,7 @@ from ridelake.ml import text as txt
 from ridelake.ml.features import formula_features, modeling_data
 from ridelake.ml.scoring import load_knots, score_column
 from ridelake.operators.sampling import hash_split
-from ridelake.plans.etl import clean, joined_all_from_raw, joined_from_raw
+from ridelake.plans.etl import clean, rides_with
 from ridelake.plans.logs import complete_listens
 from ridelake.sources.workspace import checkpoint_dir, output_path
 
@@ -139,7 +139,8 @@ def _materialised(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def _modeling(spark: SparkSession, root: str) -> DataFrame:
     return _memo(spark, root, "modeling_data", lambda: _materialised(
-        spark, modeling_data(joined_from_raw(spark, root))[0], "modeling_data"))
+        spark, modeling_data(rides_with(spark, root, drivers=True, reviews=True))[0],
+        "modeling_data"))
 
 
 def rating_modeling_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -151,7 +152,7 @@ def rating_modeling_data(spark: SparkSession, root: str, out: str | None = None)
 
 def rating_formula_features(spark: SparkSession, root: str) -> DataFrame:
     """Label and feature vector from ``star_rating ~ reviewed + vehicle_year + vehicle_color``."""
-    rows, names = formula_features(joined_from_raw(spark, root))
+    rows, names = formula_features(rides_with(spark, root, drivers=True, reviews=True))
     return rows.withColumn("feature_names", F.array(*[F.lit(n) for n in names]))
 
 
@@ -226,7 +227,8 @@ def rating_lasso_kfold(spark: SparkSession, root: str) -> DataFrame:
 
 def _forest(spark: SparkSession, root: str):
     def fit():
-        rows = joined_all_from_raw(spark, root).where(F.col("star_rating").isNotNull())
+        rows = rides_with(spark, root, drivers=True, reviews=True, weather=True).where(
+            F.col("star_rating").isNotNull())
         rows = _materialised(spark, rows.select(
             "ride_id", "cancelled", "star_rating", "review", "vehicle_year", "vehicle_color",
             "CloudCover"), "forest_rows")

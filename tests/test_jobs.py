@@ -44,7 +44,7 @@ def test_formula_features_encode_colours_by_frequency(spark, sf001):
     out = modeling.rating_formula_features(spark, sf001)
     rows = out.collect()
     names = rows[0]["feature_names"]
-    j = modeling.joined_from_raw(spark, sf001).where(
+    j = etl.joined_from_raw(spark, sf001).where(
         ~F.col("cancelled") & F.col("star_rating").isNotNull() & F.col("vehicle_year").isNotNull()
         & F.col("vehicle_color").isNotNull())
     counts = {r["vehicle_color"]: r["count"] for r in j.groupBy("vehicle_color").count().collect()}
@@ -86,7 +86,7 @@ def test_scoring_rmse_equals_model_transform(spark, sf001):
 
 def test_export_sample_bounds_and_types(spark, sf001):
     out = exports.rides_export_sample(spark, sf001)
-    n = modeling.joined_from_raw(spark, sf001).count()
+    n = etl.joined_from_raw(spark, sf001).count()
     k = out.count()
     f = 0.01
     assert abs(k - n * f) <= 4 * math.sqrt(n * f * (1 - f)) and k <= 10_000

@@ -11,7 +11,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from ridelake.ml import classification, regression, scoring
-from ridelake.plans import modeling
+from ridelake.plans import etl, modeling
 
 
 def test_isotonic_fit_and_scoring_golden(spark):
@@ -131,12 +131,12 @@ def test_logistic_probabilities_follow_one_linear_model(spark, sf001):
 
 def test_modeling_table_encoding(spark, sf001):
     rows = modeling._modeling(spark, sf001)
-    colours = (modeling.joined_from_raw(spark, sf001)
+    colours = (etl.joined_from_raw(spark, sf001)
                .where(~F.col("cancelled") & F.col("star_rating").isNotNull()
                       & F.col("vehicle_year").isNotNull() & F.col("vehicle_color").isNotNull())
                .groupBy("vehicle_color").count().collect())
     order = [c["vehicle_color"] for c in sorted(colours, key=lambda c: (-c["count"], c["vehicle_color"]))]
-    sample = rows.join(modeling.joined_from_raw(spark, sf001).select("ride_id", "vehicle_color"),
+    sample = rows.join(etl.joined_from_raw(spark, sf001).select("ride_id", "vehicle_color"),
                        "ride_id").limit(300).collect()
     for r in sample:
         vec = r["vehicle_color_encoded"].toArray()

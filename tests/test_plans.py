@@ -47,3 +47,9 @@ def test_review_join_reuses_ride_partitioning(spark, sf001):
     # rides: one exchange for the de-duplication by id (reused by the review join), then one per
     # driver and rider key; plus the two dimension sides and the reviews.
     assert p.count("Exchange hashpartitioning(id") == 1
+
+
+def test_jobs_join_only_the_dimensions_they_read(spark, sf001):
+    p = plan(explore.service_color_frequencies(spark, sf001))
+    assert "riders.parquet" not in p and "ride_reviews.parquet" not in p
+    assert "drivers.parquet" in p
