@@ -9,6 +9,8 @@ are de-duplicated on their key with one hash-partitioned shuffle.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,7 +271,7 @@ def _dates_to_timestamps(df: DataFrame) -> DataFrame:
 
 
 def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], database: str,
-                    location: str) -> DataFrame:
+                    location: str, parallel_jobs: int = 4) -> DataFrame:
     """Drop and recreate ``database`` at ``location`` and save each table into it.
 
     Birth and start dates become timestamps at midnight. Returns ``table_name, row_count`` counted
@@ -277,9 +279,15 @@ def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], database:
     """
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
-    for name, df in tables.items():
+
+    def save(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         (_dates_to_timestamps(df).write.mode("overwrite").format("parquet")
          .saveAsTable(f"{database}.{name}"))
+
+    # Independent tables: save them from a few threads so small ones do not wait on large ones.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(save, tables.items()))
     counts = [
         spark.table(f"{database}.{name}").groupBy().count()
         .select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
@@ -312,7 +320,7 @@ SETUP_ORDER = ["drivers", "riders", "rides", "ride_routes", "ride_reviews", "wea
 
 
 def ride_data_setup(spark: SparkSession, root: str, out: str | None = None,
-                    database: str = CATALOG_DATABASE) -> DataFrame:
+                    database: str = CATALOG_DATABASE, parallel_jobs: int = 4) -> DataFrame:
     """Run cleaning, joining and publication in order; return ``output, row_count`` per output.
 
     Every stage reads the previous stage's written files, which keeps plans short and lets a
@@ -320,11 +328,15 @@ def ride_data_setup(spark: SparkSession, root: str, out: str | None = None,
     same tables and counts as one uninterrupted run.
     """
     base = out or output_path(spark, "setup")
-    written: dict[str, str] = {}
-    for table in SETUP_ORDER:
-        path = f"{base}/clean/{table}"
-        clean(spark, root, table).write.mode("overwrite").parquet(path)
-        written[f"clean_{table}"] = path
+    written: dict[str, str] = {f"clean_{t}": f"{base}/clean/{t}" for t in SETUP_ORDER}
+
+    def write_clean(table: str) -> None:
+        clean(spark, root, table).write.mode("overwrite").parquet(written[f"clean_{table}"])
+
+    # The seven cleaning jobs are independent; submitting them from a few threads lets Spark run
+    # small tables alongside large ones instead of leaving executors idle between jobs.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(write_clean, SETUP_ORDER))
     c = {t: spark.read.parquet(written[f"clean_{t}"]) for t in SETUP_ORDER}
     joined_path = f"{base}/joined"
     build_joined(c["rides"], c["drivers"], c["riders"], c["ride_reviews"]).write.mode(
