@@ -132,3 +132,25 @@ def test_csv_round_trip_keeps_ids_as_text(spark, sf001, tmp_path):
     assert types["id"] == "string" and types["driver_id"] == "string"
     assert types["date_time"] == "timestamp" and types["cancelled"] == "boolean"
     assert any(f.endswith(".bz2") for f in os.listdir(tmp_path / "csv"))
+
+
+def test_compaction_keeps_results_and_later_batches(spark, sf001):
+    from ridelake.streaming.changelog import compact
+
+    scratch = tempfile.mkdtemp(prefix="run-")
+    staged = _split_files(spark, read_raw(spark, sf001, "access_log"), os.path.join(scratch, "s"), 3)
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    _move_into(staged[0], source, "a")
+    slogs.run_artist_totals(spark, source, sink, ck)
+    compact(spark, sink, slogs.ARTIST_STATE, ["artist", "user"])
+    _move_into(staged[1], source, "b")
+    _move_into(staged[2], source, "c")
+    slogs.run_artist_totals(spark, source, sink, ck, max_files_per_trigger=1)
+    before = sorted(slogs.artist_totals_table(spark, sink).collect())
+    compact(spark, sink, slogs.ARTIST_STATE, ["artist", "user"])
+    compact(spark, sink, slogs.ARTIST_STATE, ["artist", "user"])  # nothing new: a no-op
+    after = sorted(slogs.artist_totals_table(spark, sink).collect())
+    want = sorted(artist_totals(listens(spark, sf001)).collect())
+    assert before == after == want
