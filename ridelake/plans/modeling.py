@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import GaussianMixtureModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -411,8 +410,8 @@ def review_topic_report(spark: SparkSession, root: str, k: int = 3) -> DataFrame
 
 def review_doc_topics(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Each review's mix over the fitted topics."""
-    out = _lda(spark, root, k).transform(_term_vectors(spark, root))
-    return out.select("ride_id", vector_to_array("topicDistribution").alias("topic_mix"))
+    out = txt.doc_topic_mix(_lda(spark, root, k), _term_vectors(spark, root))
+    return out.select("ride_id", "topic_mix")
 
 
 # Recommendations ----------------------------------------------------------------------------

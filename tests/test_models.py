@@ -184,3 +184,18 @@ def test_recommendations_shape(spark, sf001):
         assert len({r["artist"] for r in rows}) == len(rows)
     rm = {r["split"]: r for r in modeling.listen_model_rmse(spark, sf001).collect()}
     assert rm["train"]["rows"] > 0 and rm["test"]["rmse"] is not None
+
+
+def test_empty_document_gets_the_prior_topic_mix(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from ridelake.ml import text as txt
+
+    rows = [(Vectors.sparse(4, {0: 3.0, 1: 1.0}),), (Vectors.sparse(4, {2: 2.0, 3: 5.0}),),
+            (Vectors.sparse(4, {}),)] * 5
+    df = spark.createDataFrame(rows, ["counts_vec"])
+    model = txt.fit_lda(df, 2)
+    mixes = [r["topic_mix"] for r in txt.doc_topic_mix(model, df).collect()]
+    assert all(sum(m) == pytest.approx(1.0) and min(m) >= 0 for m in mixes)
+    alpha = model.estimatedDocConcentration().toArray()
+    assert mixes[2] == pytest.approx(list(alpha / alpha.sum()))
