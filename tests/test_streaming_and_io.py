@@ -56,7 +56,7 @@ def test_artist_totals_resume_after_stop(spark, sf001):
     assert got == want
 
 
-def test_hourly_listens_stream_equals_reference(spark, sf001):
+def test_hourly_listens_stream_equals_its_sql(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="run-")
     source = os.path.join(scratch, "in")
     staged = _split_files(spark, read_raw(spark, sf001, "access_log"), os.path.join(scratch, "s"), 3)
