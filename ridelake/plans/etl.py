@@ -23,7 +23,7 @@ from ridelake.operators.relational import (
     prefixed,
 )
 from ridelake.sources.raw import read_raw
-from ridelake.sources.workspace import output_path
+from ridelake.sources.workspace import job_path
 
 # Fixed-size dimensions: one weather row per day of a year, one row per census block group.
 WEATHER_MAX_ROWS = 10_000
@@ -175,7 +175,7 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 def clean_job(spark: SparkSession, root: str, table: str, out: str | None = None) -> DataFrame:
     """Clean one raw table and write it as Parquet under ``out`` (default: the workspace)."""
-    path = out or output_path(spark, "clean", table)
+    path = out or job_path(spark, root, "clean", table)
     return _write_parquet(clean(spark, root, table), path)
 
 
@@ -251,11 +251,11 @@ def joined_all_from_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def build_joined_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the joined table as Parquet, replacing earlier output."""
-    return _write_parquet(joined_from_raw(spark, root), output_path(spark, "joined"))
+    return _write_parquet(joined_from_raw(spark, root), job_path(spark, root, "joined"))
 
 
 def build_joined_all_job(spark: SparkSession, root: str) -> DataFrame:
-    return _write_parquet(joined_all_from_raw(spark, root), output_path(spark, "joined_all"))
+    return _write_parquet(joined_all_from_raw(spark, root), job_path(spark, root, "joined_all"))
 
 
 # Catalog publication ------------------------------------------------------------------------
@@ -311,7 +311,7 @@ def publish_catalog_job(spark: SparkSession, root: str) -> DataFrame:
         "ride_reviews": clean(spark, root, "ride_reviews"),
         "joined": joined_from_raw(spark, root),
     }
-    return publish_catalog(spark, tables, CATALOG_DATABASE, output_path(spark, "catalog"))
+    return publish_catalog(spark, tables, CATALOG_DATABASE, job_path(spark, root, "catalog"))
 
 
 # Whole chain --------------------------------------------------------------------------------
@@ -327,7 +327,7 @@ def ride_data_setup(spark: SparkSession, root: str, out: str | None = None,
     stopped run start again from the top: each output is replaced whole, so a rerun ends with the
     same tables and counts as one uninterrupted run.
     """
-    base = out or output_path(spark, "setup")
+    base = out or job_path(spark, root, "setup")
     written: dict[str, str] = {f"clean_{t}": f"{base}/clean/{t}" for t in SETUP_ORDER}
 
     def write_clean(table: str) -> None:

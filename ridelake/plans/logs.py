@@ -22,7 +22,7 @@ from ridelake.functions.logs import (
 )
 from ridelake.operators.aggregates import approx_distinct
 from ridelake.sources.raw import read_raw
-from ridelake.sources.workspace import output_path
+from ridelake.sources.workspace import job_path
 
 
 def parse_listens(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -55,7 +55,7 @@ def complete_listens(spark: SparkSession, root: str) -> DataFrame:
 
 def listen_playcounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse listens, repair binary-coded counts and save them as the recommendation data."""
-    path = out or output_path(spark, "recommendation_data")
+    path = out or job_path(spark, root, "recommendation_data")
     listens(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -67,7 +67,7 @@ def request_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def log_request_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Extract requests and write them as text, one line per row; returns the text read back."""
-    path = out or output_path(spark, "requests")
+    path = out or job_path(spark, root, "requests")
     request_lines(read_raw(spark, root, "access_log")).write.mode("overwrite").text(path)
     return spark.read.text(path).withColumnRenamed("value", "request")
 

@@ -24,7 +24,7 @@ from ridelake.ml.scoring import load_knots, score_column
 from ridelake.operators.sampling import hash_split
 from ridelake.plans.etl import clean, rides_with
 from ridelake.plans.logs import complete_listens
-from ridelake.sources.workspace import checkpoint_dir, output_path
+from ridelake.sources.workspace import checkpoint_dir, job_path
 
 SEED = 42
 _FITTED: dict[tuple, object] = {}
@@ -55,14 +55,14 @@ def duration_linear_fit(spark: SparkSession, root: str) -> DataFrame:
     rides = _completed_durations(spark, root).withColumnRenamed("id", "ride_id")
     train, test = _split(rides, 0.7)
     row, model = reg.ols_report(train, test, "distance", "duration")
-    model.write().overwrite().save(output_path(spark, "models", "duration_linear"))
+    model.write().overwrite().save(job_path(spark, root, "models", "duration_linear"))
     return reg.to_frame(spark, [row], reg.OLS_REPORT_SCHEMA)
 
 
 def duration_model_path(spark: SparkSession, root: str) -> str:
     """Fit the isotonic duration curve over all completed rides and save it; returns its path."""
     def fit():
-        path = output_path(spark, "models", "duration_isotonic")
+        path = job_path(spark, root, "models", "duration_isotonic")
         reg.isotonic_fit(_completed_durations(spark, root), "distance", "duration").write(
         ).overwrite().save(path)
         return path
@@ -88,7 +88,7 @@ def score_rides_batch(spark: SparkSession, root: str, out: str | None = None) ->
     scored = rides.select(
         F.col("id").alias("ride_id"), "distance",
         score_column(spark, knots, F.col("distance")).alias("predicted_duration"))
-    path = out or output_path(spark, "predictions")
+    path = out or job_path(spark, root, "predictions")
     # Nulls are written as \N: a row of empty fields would be read back as a blank line.
     scored.select("distance", "predicted_duration").write.mode("overwrite").option(
         "sep", "\t").option("header", True).option("nullValue", TSV_NULL).csv(path)
@@ -124,14 +124,15 @@ def duration_trend(spark: SparkSession, root: str) -> DataFrame:
 
 # Five-star classifier -----------------------------------------------------------------------
 
-def _materialised(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _materialised(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Write ``df`` once under the workspace and read it back.
 
     Iterative fits scan their input many times; reading a written table instead of re-running
     the joins that built it keeps every pass cheap and lets a lost task re-read files instead of
-    recomputing the lineage.
+    recomputing the lineage. The folder is specific to the application and the input folder, so
+    fits over different inputs never overwrite each other's tables.
     """
-    path = output_path(spark, "inputs", name, spark.sparkContext.applicationId)
+    path = job_path(spark, root, "inputs", name, spark.sparkContext.applicationId)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -139,12 +140,12 @@ def _materialised(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def _modeling(spark: SparkSession, root: str) -> DataFrame:
     return _memo(spark, root, "modeling_data", lambda: _materialised(
         spark, modeling_data(rides_with(spark, root, drivers=True, reviews=True))[0],
-        "modeling_data"))
+        "modeling_data", root))
 
 
 def rating_modeling_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and save the five-star modelling table."""
-    path = out or output_path(spark, "modeling_data")
+    path = out or job_path(spark, root, "modeling_data")
     _modeling(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -230,11 +231,11 @@ def _forest(spark: SparkSession, root: str):
             F.col("star_rating").isNotNull())
         rows = _materialised(spark, rows.select(
             "ride_id", "cancelled", "star_rating", "review", "vehicle_year", "vehicle_color",
-            "CloudCover"), "forest_rows")
+            "CloudCover"), "forest_rows", root)
         train, test = _split(rows, 0.7)
         tvs_model, grid, forest = cls.tune_forest(
             train, seed=SEED, parallelism=min(8, spark.sparkContext.defaultParallelism))
-        path = output_path(spark, "models", "rating_forest")
+        path = job_path(spark, root, "models", "rating_forest")
         tvs_model.bestModel.write().overwrite().save(path)
         reloaded = PipelineModel.load(path)
         scored = reloaded.transform(test).select(
@@ -279,7 +280,7 @@ def _student_homes(spark: SparkSession, root: str) -> DataFrame:
 def _mixture(spark: SparkSession, root: str, k: int):
     def fit():
         fitted = clu.fit_mixture(_student_homes(spark, root), k, SEED)
-        path = output_path(spark, "models", f"student_mixture_{k}")
+        path = job_path(spark, root, "models", f"student_mixture_{k}")
         fitted.write().overwrite().save(path)
         # The reloaded model scores; the fitted one keeps the training summary.
         return fitted, GaussianMixtureModel.load(path)

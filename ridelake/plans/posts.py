@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.relational import dedupe_by_key
 from ridelake.sources.raw import read_raw
 from ridelake.sources.schemas import RAW_POSTS
-from ridelake.sources.workspace import output_path
+from ridelake.sources.workspace import job_path
 
 # Timestamps in JSON keep microseconds and their offset, so text reads back to the same instant.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -69,7 +69,7 @@ def read_posts_json(spark: SparkSession, path: str) -> DataFrame:
 
 def posts_json_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each distinct post as a JSON line; return ``id, json`` read back from the files."""
-    path = out or output_path(spark, "posts_json")
+    path = out or job_path(spark, root, "posts_json")
     posts_as_json(distinct_posts(spark, root)).select("json").write.mode("overwrite").text(path)
     lines = spark.read.text(path)
     return lines.select(

@@ -8,6 +8,7 @@ A caller can point outputs elsewhere with the ``ridelake.output.dir`` session se
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -46,6 +47,20 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return _join(output_dir(spark), *parts)
 
 
+def input_tag(root: str) -> str:
+    """A short stable name for an input folder (its path's hash)."""
+    return "in-" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def job_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Default location of a job's output for the inputs under ``root``.
+
+    Outputs of the same job over the same inputs replace each other; jobs over different input
+    folders write to different places, so one never overwrites files another still reads.
+    """
+    return output_path(spark, input_tag(root), *parts)
+
+
 def _join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
