@@ -451,3 +451,14 @@ def listen_model_rmse(spark: SparkSession, root: str) -> DataFrame:
         n, e = rec.rmse(model, part)
         rows.append((name, n, e))
     return spark.createDataFrame(rows, "split string, rows bigint, rmse double")
+
+
+def ride_endpoint_kmeans_scaled(spark: SparkSession, root: str) -> DataFrame:
+    """The end-point clusters with each coordinate divided by its sample deviation first."""
+    _, assigned = _endpoint_clusters(spark, root, scale=True)
+    return assigned.select("ride_id", F.col("cluster").cast("int"))
+
+
+def review_topics_two(spark: SparkSession, root: str) -> DataFrame:
+    """The ten heaviest terms of a two-topic model of the same review term counts."""
+    return review_topics(spark, root, k=2)

@@ -199,3 +199,11 @@ def test_empty_document_gets_the_prior_topic_mix(spark):
     assert all(sum(m) == pytest.approx(1.0) and min(m) >= 0 for m in mixes)
     alpha = model.estimatedDocConcentration().toArray()
     assert mixes[2] == pytest.approx(list(alpha / alpha.sum()))
+
+
+def test_scaled_kmeans_and_two_topic_variants(spark, sf001):
+    scaled = modeling.ride_endpoint_kmeans_scaled(spark, sf001)
+    assert scaled.count() == modeling.ride_endpoint_kmeans(spark, sf001).count()
+    assert {r["cluster"] for r in scaled.collect()} <= {0, 1, 2}
+    two = modeling.review_topics_two(spark, sf001).collect()
+    assert {(r["topic"], r["rank"]) for r in two} == {(t, k) for t in range(2) for k in range(1, 11)}
