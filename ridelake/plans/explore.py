@@ -107,15 +107,19 @@ def daily_rides_weather(spark: SparkSession, root: str) -> DataFrame:
 def longest_ride_route(spark: SparkSession, root: str) -> DataFrame:
     """Route steps of the longest ride in numeric step order, with its bounding box.
 
-    The longest ride is found with a per-task top-1 (``orderBy().limit(1)``); the one-row result
-    is broadcast into the join with the route steps.
+    The longest ride comes from a per-task top-1 (``orderBy().limit(1)``); its id, a single
+    value, is then used as a literal filter on the route steps, which Spark pushes into the
+    Parquet scan so that row groups without that ride are skipped.
     """
-    longest = (
+    top = (
         _rides(spark, root).where(F.col("distance").isNotNull())
-        .orderBy(F.col("distance").desc(), F.col("id").asc()).limit(1)
-        .select(F.col("id").alias("ride_id"))
+        .orderBy(F.col("distance").desc(), F.col("id").asc()).select("id").limit(1).collect()
     )
-    steps = clean(spark, root, "ride_routes").join(F.broadcast(longest), "ride_id")
+    routes = clean(spark, root, "ride_routes")
+    if not top:
+        steps = routes.limit(0)
+    else:
+        steps = routes.where(F.col("ride_id") == F.lit(top[0]["id"]))
     box = steps.groupBy("ride_id").agg(
         F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),

@@ -53,3 +53,8 @@ def test_jobs_join_only_the_dimensions_they_read(spark, sf001):
     p = plan(explore.service_color_frequencies(spark, sf001))
     assert "riders.parquet" not in p and "ride_reviews.parquet" not in p
     assert "drivers.parquet" in p
+
+
+def test_longest_route_filter_reaches_the_route_scan(spark, sf001):
+    p = plan(explore.longest_ride_route(spark, sf001))
+    assert "EqualTo(ride_id," in p
