@@ -112,3 +112,23 @@ def test_setup_rerun_after_a_stop_replaces_outputs(spark, sf001, tmp_path):
     got = {r["output"]: r["row_count"] for r in etl.ride_data_setup(spark, sf001, base).collect()}
     want = dict(oracle.duck(sf001).execute(query("ride_data_setup")).fetchall())
     assert got == want
+
+
+def test_reloaded_forest_predicts_like_the_fitted_one(spark, sf001):
+    tvs_model, _, _, scored = modeling._forest(spark, sf001)
+    rows = modeling.rides_with(spark, sf001, drivers=True, reviews=True, weather=True).where(
+        F.col("star_rating").isNotNull())
+    _, test = modeling._split(rows, 0.7)
+    direct = {r["ride_id"]: r["prediction"] for r in
+              tvs_model.bestModel.transform(test).select("ride_id", "prediction").collect()}
+    reloaded = {r["ride_id"]: r["prediction"] for r in scored.collect()}
+    assert direct == reloaded and len(reloaded) > 0
+    assert set(reloaded.values()) <= {1.0, 2.0, 3.0, 4.0, 5.0}
+
+
+def test_linear_duration_fit_report(spark, sf001):
+    r = modeling.duration_linear_fit(spark, sf001).first()
+    assert r["slope"] > 0 and r["n_train"] > 0 and r["n_test"] > 0
+    assert r["slope_t"] == pytest.approx(r["slope"] / r["slope_se"])
+    assert r["intercept_t"] == pytest.approx(r["intercept"] / r["intercept_se"])
+    assert 0 <= r["slope_p"] <= 1 and 0 <= r["r2_test"] <= 1
