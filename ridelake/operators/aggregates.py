@@ -202,3 +202,57 @@ def crosstab(df: DataFrame, a: str, b: str, values: Sequence | None = None) -> D
 def pivot_counts(df: DataFrame, key: str, pivot_col: str, values: Sequence | None = None) -> DataFrame:
     """Count per key and pivot value; with no listed values Spark discovers them (an extra job)."""
     return df.groupBy(key).pivot(pivot_col, list(values) if values is not None else None).count()
+
+
+def exact_percentiles_sorted(df: DataFrame, by: str | Sequence[str] | None, value: str,
+                             probs: Sequence[float], names: Sequence[str],
+                             partitions: int | None = None) -> DataFrame:
+    """Exact percentiles (linear interpolation between order statistics) by a distributed sort.
+
+    For continuous values, where :func:`exact_percentiles` would keep every distinct value of a
+    group in one task. Rows are range-partitioned and sorted by (group, value), so a group
+    holding a third of the table is spread over many tasks; each row's position inside its
+    partition comes from ``monotonically_increasing_id`` (partition index in the high bits). A
+    small table of counts per (partition, group) turns positions into exact ranks within the
+    group, and only the rows at the wanted ranks (two per percentile) leave the tasks.
+    """
+    from pyspark.sql import Window
+
+    from ridelake.operators.relational import bounded_broadcast
+
+    keys = _cols(by)
+    data = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    if not keys:
+        data = data.withColumn("__g", F.lit(0))
+    gkeys = keys or ["__g"]
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (data.repartitionByRange(n_parts, *gkeys, "__v").sortWithinPartitions(*gkeys, "__v")
+            .withColumn("__id", F.monotonically_increasing_id())
+            .withColumn("__pid", F.shiftright("__id", 33)))
+    per_part = rows.groupBy("__pid", *gkeys).agg(
+        F.count(F.lit(1)).alias("__c"), F.min("__id").alias("__m"))
+    before = Window.partitionBy(*gkeys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (partition, group): at most partitions + groups rows.
+    offsets = bounded_broadcast(per_part.select(
+        "__pid", *gkeys, "__m",
+        F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
+        F.sum("__c").over(Window.partitionBy(*gkeys)).alias("__n"),
+    ), 1_000_000)
+    ranked = rows.join(offsets, ["__pid", *gkeys]).withColumn(
+        "__r", F.col("__off") + F.col("__id") - F.col("__m"))
+    pos = [F.lit(float(p)) * (F.col("__n") - 1) for p in probs]
+    wanted = F.array(*[F.floor(x) for x in pos], *[F.ceil(x) for x in pos])
+    picked = ranked.where(F.array_contains(wanted, F.col("__r"))).select(
+        *gkeys, "__r", "__v", "__n")
+    per_p = picked.select(*gkeys, "__r", "__v", "__n",
+                          F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("__i", "__p"))
+    x = F.col("__p") * (F.col("__n") - 1)
+    parts = per_p.groupBy(*gkeys, "__i").agg(
+        F.max(F.when(F.col("__r") == F.floor(x), F.col("__v"))).alias("__lo"),
+        F.max(F.when(F.col("__r") == F.ceil(x), F.col("__v"))).alias("__hi"),
+        F.first(x - F.floor(x)).alias("__f"),
+    )
+    interp = parts.withColumn("__q", F.col("__lo") + F.col("__f") * (F.col("__hi") - F.col("__lo")))
+    wide = interp.groupBy(*gkeys).agg(
+        *[F.max(F.when(F.col("__i") == i, F.col("__q"))).alias(n) for i, n in enumerate(names)])
+    return wide.drop("__g") if not keys else wide

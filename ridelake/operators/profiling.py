@@ -13,7 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.aggregates import exact_percentiles, safe_corr_parts
+from ridelake.operators.aggregates import (
+    exact_percentiles,
+    exact_percentiles_sorted,
+    safe_corr_parts,
+)
 
 
 def key_check(df: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -64,7 +68,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, stddev (sample), min, exact quartiles and max for each column, one row each."""
+    """count, mean, stddev (sample), min, exact quartiles and max for each column, one row each.
+
+    Each column is one group holding every row, so the quartiles come from a distributed sort
+    (:func:`exact_percentiles_sorted`) rather than a per-group value map; the other statistics
+    are one partially aggregated pass.
+    """
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns]
     )
@@ -74,14 +83,12 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
         F.max("v").alias("max"),
     )
-    return stats.select(
-        "column", "count", "mean", "stddev", "min",
-        F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p75"),
-        "max",
-    )
+    quartiles = exact_percentiles_sorted(long, "column", "v", [0.25, 0.5, 0.75],
+                                         ["p25", "p50", "p75"])
+    return stats.join(quartiles, "column").select(
+        "column", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 def frequencies(df: DataFrame, cols: Sequence[str], missing_label: str = "missing") -> DataFrame:

@@ -223,3 +223,23 @@ def test_hll_sketch_estimate_is_close_for_large_and_small_groups(spark):
     got = {r["g"]: r["n"] for r in df.groupBy("g").agg(aggregates.approx_distinct("v").alias("n")).collect()}
     assert got[9] == 2
     assert all(abs(got[g] - 100000) <= 0.03 * 100000 for g in range(3))
+
+
+def test_sorted_percentiles_equal_value_map_percentiles(spark):
+    rnd = random.Random(4)
+    rows = []
+    for i in range(6000):
+        g = "hot" if i % 3 == 0 else rnd.choice(["a", "b", "c"])
+        rows.append((g, rnd.choice([None, round(rnd.gauss(0, 10), 1), float(rnd.randint(0, 5))])))
+    rows += [("one", 3.0), ("two", 1.0), ("two", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    names = [f"p{i}" for i in range(len(probs))]
+    a = {r["g"]: r for r in aggregates.exact_percentiles(df, "g", "v", probs, names).collect()}
+    b = {r["g"]: r for r in aggregates.exact_percentiles_sorted(df, "g", "v", probs, names, 5).collect()}
+    assert a.keys() == b.keys()
+    for g in a:
+        assert [b[g][n] for n in names] == pytest.approx([a[g][n] for n in names])
+    whole_a = aggregates.exact_percentiles(df, None, "v", probs, names).first()
+    whole_b = aggregates.exact_percentiles_sorted(df, None, "v", probs, names, 5).first()
+    assert [whole_b[n] for n in names] == pytest.approx([whole_a[n] for n in names])
