@@ -4,7 +4,9 @@ All of them are plain ``groupBy().agg()`` plans, so Spark computes partial aggre
 task before the shuffle; a hot key sends one partial row per task, not its raw rows. Statistics
 that divide (correlation, shape) use ``try_divide`` so a zero variance gives null instead of an
 ANSI error. Exact percentiles use Spark's ``percentile``, which keeps a value -> count map per
-group: compact for discrete columns such as metres or seconds.
+group (compact for discrete columns such as metres or seconds), or a distributed sort for
+continuous values (:func:`exact_percentiles_sorted`). Approximate distinct counts use mergeable
+HLL sketches (:func:`approx_distinct`).
 """
 
 from __future__ import annotations
