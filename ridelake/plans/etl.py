@@ -344,15 +344,26 @@ def ride_data_setup(spark: SparkSession, root: str, out: str | None = None,
     written["joined"] = joined_path
     joined = spark.read.parquet(joined_path)
     all_path = f"{base}/joined_all"
-    build_joined_all(joined, c["demographics"], c["weather"]).write.mode("overwrite").parquet(all_path)
     written["joined_all"] = all_path
-    publish_catalog(
-        spark,
-        {"drivers": c["drivers"], "riders": c["riders"], "rides": c["rides"],
-         "ride_reviews": c["ride_reviews"], "joined": joined},
-        database,
-        f"{base}/catalog",
-    ).collect()
+
+    def write_joined_all() -> None:
+        build_joined_all(joined, c["demographics"], c["weather"]).write.mode("overwrite").parquet(
+            all_path)
+
+    def publish() -> None:
+        publish_catalog(
+            spark,
+            {"drivers": c["drivers"], "riders": c["riders"], "rides": c["rides"],
+             "ride_reviews": c["ride_reviews"], "joined": joined},
+            database,
+            f"{base}/catalog",
+            parallel_jobs,
+        ).collect()
+
+    # joined_all and the catalog both read the written joined table and nothing else of each other.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for f in [pool.submit(write_joined_all), pool.submit(publish)]:
+            f.result()
     parts = [
         spark.read.parquet(path).groupBy().count()
         .select(F.lit(name).alias("output"), F.col("count").alias("row_count"))
