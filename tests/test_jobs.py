@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 import oracle
 from ridelake.plans import etl, exports, modeling
 from ridelake.plans.sql import query
-from ridelake.sources.workspace import output_path
 
 
 def test_lasso_holdout_best_point_and_refit(spark, sf001):
