@@ -98,8 +98,26 @@ CLEANERS = {
 }
 
 
+# Session setting naming a folder of cleaned tables (``<dir>/<table>``, as ``ride_data_setup``
+# writes under ``clean/``); when set, jobs read those instead of cleaning the raw files again.
+CLEAN_DIR_CONF = "ridelake.clean.dir"
+
+
 def clean(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Lazily cleaned table ``table`` read from the raw files under ``root``."""
+    """Cleaned table ``table``: the written one under ``ridelake.clean.dir`` if that is set,
+    else cleaned lazily from the raw files under ``root``.
+
+    Reading the written tables saves each job the de-duplication shuffle of the raw rows.
+    """
+    clean_dir = spark.conf.get(CLEAN_DIR_CONF, None)
+    if clean_dir:
+        return spark.read.parquet(f"{clean_dir.rstrip('/')}/{table}")
+    return clean_from_raw(spark, root, table, fmt)
+
+
+def clean_from_raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Cleaned table ``table`` computed from the raw files under ``root`` (what the cleaning
+    jobs write)."""
     return CLEANERS[table](read_raw(spark, root, table, fmt))
 
 
@@ -176,7 +194,7 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
 def clean_job(spark: SparkSession, root: str, table: str, out: str | None = None) -> DataFrame:
     """Clean one raw table and write it as Parquet under ``out`` (default: the workspace)."""
     path = out or job_path(spark, root, "clean", table)
-    return _write_parquet(clean(spark, root, table), path)
+    return _write_parquet(clean_from_raw(spark, root, table), path)
 
 
 def clean_drivers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -331,7 +349,8 @@ def ride_data_setup(spark: SparkSession, root: str, out: str | None = None,
     written: dict[str, str] = {f"clean_{t}": f"{base}/clean/{t}" for t in SETUP_ORDER}
 
     def write_clean(table: str) -> None:
-        clean(spark, root, table).write.mode("overwrite").parquet(written[f"clean_{table}"])
+        clean_from_raw(spark, root, table).write.mode("overwrite").parquet(
+            written[f"clean_{table}"])
 
     # The seven cleaning jobs are independent; submitting them from a few threads lets Spark run
     # small tables alongside large ones instead of leaving executors idle between jobs.

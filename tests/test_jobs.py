@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 
@@ -131,3 +133,22 @@ def test_linear_duration_fit_report(spark, sf001):
     assert r["slope_t"] == pytest.approx(r["slope"] / r["slope_se"])
     assert r["intercept_t"] == pytest.approx(r["intercept"] / r["intercept_se"])
     assert 0 <= r["slope_p"] <= 1 and 0 <= r["r2_test"] <= 1
+
+
+def test_jobs_can_read_written_clean_tables(spark, sf001, tmp_path):
+    from ridelake.plans import rides
+
+    base = str(tmp_path / "setup")
+    etl.ride_data_setup(spark, sf001, base).collect()
+    want = sorted(rides.rider_ride_gaps(spark, sf001).collect())
+    spark.conf.set(etl.CLEAN_DIR_CONF, f"{base}/clean")
+    try:
+        got = sorted(rides.rider_ride_gaps(spark, sf001).collect())
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            rides.rider_ride_gaps(spark, sf001).explain()
+        plan = buf.getvalue()
+    finally:
+        spark.conf.unset(etl.CLEAN_DIR_CONF)
+    assert got == want
+    assert "rides.parquet" not in plan
