@@ -113,9 +113,26 @@ def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
 
 
+def whole_number_column(df: DataFrame, value: str) -> bool:
+    """True when the column holds whole numbers (integral, or decimal with scale 0)."""
+    from pyspark.sql import types as T
+
+    t = df.schema[value].dataType
+    return isinstance(t, T.IntegralType) or (isinstance(t, T.DecimalType) and t.scale == 0)
+
+
 def exact_percentiles(df: DataFrame, by: str | Sequence[str] | None, value: str,
-                      probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Exact percentiles with linear interpolation between order statistics, per group."""
+                      probs: Sequence[float], names: Sequence[str],
+                      method: str = "auto") -> DataFrame:
+    """Exact percentiles with linear interpolation between order statistics, per group.
+
+    ``method="map"`` uses Spark's ``percentile``, whose buffer is a value -> count map per group:
+    small for whole numbers (metres, seconds, ratings), whose distinct values are bounded by
+    their range. ``method="sort"`` uses :func:`exact_percentiles_sorted`, which never holds a
+    group in one task. ``auto`` picks the map for integral columns and the sort otherwise.
+    """
+    if method == "sort" or (method == "auto" and not whole_number_column(df, value)):
+        return exact_percentiles_sorted(df, by, value, probs, names)
     v = F.col(value).cast("double")
     p = F.percentile(v, F.array(*[F.lit(float(q)) for q in probs]))
     agg = df.where(v.isNotNull()).groupBy(*_cols(by)).agg(p.alias("__p"))

@@ -17,6 +17,7 @@ from ridelake.operators.aggregates import (
     exact_percentiles,
     exact_percentiles_sorted,
     safe_corr_parts,
+    whole_number_column,
 )
 
 
@@ -179,8 +180,9 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers, outlier count and 1%/99% tails per group (exact)."""
     v = F.col(value).cast("double")
     data = df.where(v.isNotNull()).select(by, v.alias("v"))
+    method = "map" if whole_number_column(df, value) else "sort"
     q = exact_percentiles(data, by, "v", [0.25, 0.5, 0.75, 0.01, 0.99],
-                          ["q1", "median", "q3", "p01", "p99"])
+                          ["q1", "median", "q3", "p01", "p99"], method)
     q = q.withColumns(
         {
             "iqr": F.col("q3") - F.col("q1"),
