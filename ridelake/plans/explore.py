@@ -213,3 +213,22 @@ def ride_sample_per_service(spark: SparkSession, root: str, n: int = 100, seed:
     rides = _rides(spark, root).select("id", "service", "distance", "duration")
     out = win.spread_pick(rides, "service", n, "id", seed)
     return out.select(F.col("id").alias("ride_id"), "service", "distance", "duration")
+
+
+def ride_route_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per ride with route steps: step count, summed step distance and duration beside the ride's
+    own distance and duration, and whether both agree (steps of a ride should add up to it).
+
+    The steps are totalled per ride with a partial aggregation before the join, so the join
+    sees one row per ride on each side.
+    """
+    totals = clean(spark, root, "ride_routes").groupBy("ride_id").agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.sum("distance").cast("bigint").alias("step_distance"),
+        F.sum("duration").cast("bigint").alias("step_duration"),
+    )
+    rides = _rides(spark, root).select(F.col("id").alias("ride_id"), "distance", "duration")
+    j = totals.join(rides, "ride_id", "left")
+    agrees = (F.col("step_distance") == F.col("distance")) & (F.col("step_duration") == F.col("duration"))
+    return j.select("ride_id", "steps", "step_distance", "step_duration", "distance", "duration",
+                    F.coalesce(agrees, F.lit(False)).alias("consistent"))
