@@ -97,34 +97,37 @@ FOREST_ROWS_SQL = (
 FOREST_FEATURES = ["reviewed", "vehicle_year", "vehicle_color_encoded", "CloudCover"]
 
 
-def forest_pipeline(seed: int = 42) -> tuple[Pipeline, RandomForestClassifier]:
+def forest_pipeline(seed: int = 42, encode_colour: bool = True
+                    ) -> tuple[Pipeline, RandomForestClassifier]:
     """Filter and derive, index and one-hot the colour, assemble, and a random forest.
 
     Deep trees (depth 20 is in the grid) re-derive every row's node on each level unless node
     ids are cached; caching them, checkpointed every 10 levels into the session's checkpoint
-    folder, halves the tuning time here without changing the model.
+    folder, halves the tuning time here without changing the model. With a single colour the
+    colour stages are left out (its one-hot vector would be empty).
     """
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", seed=seed,
                                     cacheNodeIds=True, checkpointInterval=10)
-    pipe = Pipeline(
-        stages=[
-            SQLTransformer(statement=FOREST_ROWS_SQL),
+    stages = [SQLTransformer(statement=FOREST_ROWS_SQL)]
+    inputs = list(FOREST_FEATURES)
+    if encode_colour:
+        stages += [
             StringIndexer(inputCol="vehicle_color", outputCol="vehicle_color_indexed",
                           stringOrderType="frequencyDesc", handleInvalid="skip"),
             OneHotEncoder(inputCols=["vehicle_color_indexed"],
                           outputCols=["vehicle_color_encoded"], dropLast=True),
-            VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features"),
-            forest,
         ]
-    )
-    return pipe, forest
+    else:
+        inputs.remove("vehicle_color_encoded")
+    stages += [VectorAssembler(inputCols=inputs, outputCol="features"), forest]
+    return Pipeline(stages=stages), forest
 
 
 def tune_forest(train: DataFrame, depths=(5, 10, 20), trees=(20, 50, 100),
                 subsampling=(0.5, 1.0), train_ratio: float = 0.75, seed: int = 42,
-                parallelism: int = 4):
+                parallelism: int = 4, encode_colour: bool = True):
     """Grid-search a forest pipeline by holdout accuracy; returns the fitted split model."""
-    pipe, forest = forest_pipeline(seed)
+    pipe, forest = forest_pipeline(seed, encode_colour)
     grid = (ParamGridBuilder().addGrid(forest.maxDepth, list(depths))
             .addGrid(forest.numTrees, list(trees))
             .addGrid(forest.subsamplingRate, list(subsampling)).build())
@@ -140,7 +143,8 @@ def forest_report(tvs_model, grid, forest) -> list[dict]:
     """Best parameters, validation accuracy per grid point, label order and importances."""
     best: PipelineModel = tvs_model.bestModel
     fitted = best.stages[-1]
-    indexer = best.stages[1]
+    indexers = [s for s in best.stages if hasattr(s, "labels")]
+    labels = indexers[0].labels if indexers else []
     rows = []
     for pm, acc in zip(grid, tvs_model.validationMetrics):
         rows.append({
@@ -153,9 +157,9 @@ def forest_report(tvs_model, grid, forest) -> list[dict]:
     rows.append({"item": "best_param", "name": "numTrees", "value": float(fitted.getNumTrees)})
     rows.append({"item": "best_param", "name": "subsamplingRate",
                  "value": float(fitted.getSubsamplingRate())})
-    for i, lab in enumerate(indexer.labels):
+    for i, lab in enumerate(labels):
         rows.append({"item": "colour_label", "name": lab, "value": float(i)})
-    names = ["reviewed", "vehicle_year"] + [f"vehicle_color_{c}" for c in indexer.labels[:-1]] + [
+    names = ["reviewed", "vehicle_year"] + [f"vehicle_color_{c}" for c in labels[:-1]] + [
         "CloudCover"]
     imp = fitted.featureImportances.toArray()
     for i, v in enumerate(imp):

@@ -19,7 +19,7 @@ from ridelake.ml import clustering as clu
 from ridelake.ml import recommend as rec
 from ridelake.ml import regression as reg
 from ridelake.ml import text as txt
-from ridelake.ml.features import formula_features, modeling_data
+from ridelake.ml.features import colour_count_at_least_two, formula_features, modeling_data
 from ridelake.ml.scoring import load_knots, score_column
 from ridelake.operators.sampling import hash_split
 from ridelake.plans.etl import clean, rides_with
@@ -234,8 +234,11 @@ def _forest(spark: SparkSession, root: str):
             "ride_id", "cancelled", "star_rating", "review", "vehicle_year", "vehicle_color",
             "CloudCover"), "forest_rows", root)
         train, test = _split(rows, 0.7)
+        kept = train.where(~F.col("cancelled") & F.col("vehicle_year").isNotNull()
+                           & F.col("CloudCover").isNotNull())
         tvs_model, grid, forest = cls.tune_forest(
-            train, seed=SEED, parallelism=min(8, spark.sparkContext.defaultParallelism))
+            train, seed=SEED, parallelism=min(8, spark.sparkContext.defaultParallelism),
+            encode_colour=colour_count_at_least_two(kept))
         path = job_path(spark, root, "models", "rating_forest")
         tvs_model.bestModel.write().overwrite().save(path)
         reloaded = PipelineModel.load(path)
