@@ -76,7 +76,7 @@ def areas(scored: DataFrame, score: str, label: str) -> DataFrame:
     steps = c.select(
         # ROC: positives at this score beat negatives below it, and tie with those at it.
         (F.col("pos") * (F.col("N") - F.col("fp")) + 0.5 * F.col("pos") * F.col("neg")).alias("auc_part"),
-        ((F.col("tp") - prev_tp) / F.col("P") * (prec + prev_prec) / 2).alias("pr_part"),
+        (F.try_divide(F.col("tp") - prev_tp, F.col("P")) * (prec + prev_prec) / 2).alias("pr_part"),
         "P", "N",
     )
     return steps.agg(

@@ -20,7 +20,8 @@ def fit_als(spark: SparkSession, train: DataFrame, user: str = "user", item: str
             rating: str = "playcount", rank: int = 10, reg: float = 0.1, alpha: float = 1.0,
             max_iter: int = 10, seed: int = 42) -> ALSModel:
     checkpoint_dir(spark)
-    als = ALS(userCol=user, itemCol=item, ratingCol=rating, implicitPrefs=True, rank=rank,
+    blocks = max(10, spark.sparkContext.defaultParallelism)
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, userCol=user, itemCol=item, ratingCol=rating, implicitPrefs=True, rank=rank,
               regParam=reg, alpha=alpha, maxIter=max_iter, seed=seed, checkpointInterval=5,
               coldStartStrategy="drop", nonnegative=False)
     return als.fit(train)

@@ -142,7 +142,8 @@ def exact_percentiles(df: DataFrame, by: str | Sequence[str] | None, value: str,
 def approx_quantiles_long(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                           relative_error: float = 0.01) -> DataFrame:
     """``column, p, value`` rows of approximate quantiles with bounded rank error (one pass)."""
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    # Ten times finer than asked, so that merged sketches stay well inside the bound.
+    accuracy = max(1, int(round(10.0 / relative_error)))
     aggs = [
         F.percentile_approx(F.col(c).cast("double"), [float(q) for q in probs], accuracy).alias(c)
         for c in columns
@@ -229,48 +230,38 @@ def exact_percentiles_sorted(df: DataFrame, by: str | Sequence[str] | None, valu
     """Exact percentiles (linear interpolation between order statistics) by a distributed sort.
 
     For continuous values, where :func:`exact_percentiles` would keep every distinct value of a
-    group in one task. Rows are range-partitioned and sorted by (group, value), so a group
-    holding a third of the table is spread over many tasks; each row's position inside its
-    partition comes from ``monotonically_increasing_id`` (partition index in the high bits). A
-    small table of counts per (partition, group) turns positions into exact ranks within the
-    group, and only the rows at the wanted ranks (two per percentile) leave the tasks.
+    group in one task. Equal values are counted first. The counts are then shared out into value
+    ranges with fixed edges, so a group holding a third of the table is spread over many tasks.
+    Totals per range and running counts inside it give the exact ranks of each value, and only the
+    values at the wanted ranks (two per percentile) go on.
     """
     from pyspark.sql import Window
 
-    from ridelake.operators.relational import bounded_broadcast
-
     keys = _cols(by)
     data = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
     if not keys:
         data = data.withColumn("__g", F.lit(0))
     gkeys = keys or ["__g"]
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (data.repartitionByRange(n_parts, *gkeys, "__v").sortWithinPartitions(*gkeys, "__v")
-            .withColumn("__id", F.monotonically_increasing_id())
-            .withColumn("__pid", F.shiftright("__id", 33)))
-    per_part = rows.groupBy("__pid", *gkeys).agg(
-        F.count(F.lit(1)).alias("__c"), F.min("__id").alias("__m"))
-    before = Window.partitionBy(*gkeys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (partition, group): at most partitions + groups rows.
-    offsets = bounded_broadcast(per_part.select(
-        "__pid", *gkeys, "__m",
-        F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
-        F.sum("__c").over(Window.partitionBy(*gkeys)).alias("__n"),
-    ), 1_000_000)
-    ranked = rows.join(offsets, ["__pid", *gkeys]).withColumn(
-        "__r", F.col("__off") + F.col("__id") - F.col("__m"))
-    pos = [F.lit(float(p)) * (F.col("__n") - 1) for p in probs]
-    wanted = F.array(*[F.floor(x) for x in pos], *[F.ceil(x) for x in pos])
-    picked = ranked.where(F.array_contains(wanted, F.col("__r"))).select(
-        *gkeys, "__r", "__v", "__n")
-    per_p = picked.select(*gkeys, "__r", "__v", "__n",
-                          F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("__i", "__p"))
+    ranges = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = sorted(set(data.approxQuantile("__v", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
+    bucket = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e < F.col("__v"))) if edges else F.lit(0)
+    values = data.groupBy(*gkeys, "__v").agg(F.count(F.lit(1)).alias("__c")).withColumn("__k", bucket)
+    before = Window.partitionBy(*gkeys).orderBy("__k").rowsBetween(Window.unboundedPreceding, -1)
+    totals = values.groupBy(*gkeys, "__k").agg(F.sum("__c").alias("__t")).select(
+        *gkeys, "__k", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
+        F.sum("__t").over(Window.partitionBy(*gkeys)).alias("__n"))
+    within = Window.partitionBy(*gkeys, "__k").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.withColumn("__end", F.sum("__c").over(within)).join(totals, [*gkeys, "__k"]).select(
+        *gkeys, "__v", "__n", (F.col("__off") + F.col("__end")).alias("__end"),
+        (F.col("__off") + F.col("__end") - F.col("__c")).alias("__start"))
     x = F.col("__p") * (F.col("__n") - 1)
-    parts = per_p.groupBy(*gkeys, "__i").agg(
-        F.max(F.when(F.col("__r") == F.floor(x), F.col("__v"))).alias("__lo"),
-        F.max(F.when(F.col("__r") == F.ceil(x), F.col("__v"))).alias("__hi"),
-        F.first(x - F.floor(x)).alias("__f"),
-    )
+    per_p = ranked.select("*", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("__i", "__p"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("__start") <= rank) & (rank < F.col("__end")), F.col("__v")))
+
+    parts = per_p.where((F.col("__start") <= F.ceil(x)) & (F.floor(x) < F.col("__end"))).groupBy(*gkeys, "__i").agg(
+        at(F.floor(x)).alias("__lo"), at(F.ceil(x)).alias("__hi"), F.first(x - F.floor(x)).alias("__f"))
     interp = parts.withColumn("__q", F.col("__lo") + F.col("__f") * (F.col("__hi") - F.col("__lo")))
     wide = interp.groupBy(*gkeys).agg(
         *[F.max(F.when(F.col("__i") == i, F.col("__q"))).alias(n) for i, n in enumerate(names)])

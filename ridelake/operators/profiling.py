@@ -78,7 +78,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns]
     )
-    long = df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+    long = df.select(F.inline(pairs))
     stats = long.groupBy("column").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
@@ -88,7 +88,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     quartiles = exact_percentiles_sorted(long, "column", "v", [0.25, 0.5, 0.75],
                                          ["p25", "p50", "p75"])
-    return stats.join(quartiles, "column").select(
+    return stats.join(quartiles, "column", "left").select(
         "column", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
@@ -134,8 +134,8 @@ def histogram(df: DataFrame, value: str, bins: int, by: str | None = None) -> Da
     data = df.where(v.isNotNull())
     lo, hi = _bounds(data, value)
     keys = [by] if by else []
-    if lo is None:
-        return data.select(*keys).limit(0)
+    if lo is None:  # no values: the steps below give an empty table with all columns
+        lo = hi = 0.0
     width = (hi - lo) / bins if hi > lo else 1.0
     b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
     counts = data.groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("rides"))
@@ -160,7 +160,7 @@ def kernel_density(df: DataFrame, value: str, points: int, by: str) -> DataFrame
     data = df.where(v.isNotNull()).select(by, v.alias("v"))
     lo, hi = _bounds(data, "v")
     if lo is None:
-        return data.select(by).limit(0)
+        lo = hi = 0.0
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     stats = data.groupBy(by).agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"))
     stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(

@@ -64,9 +64,12 @@ def random_split(df: DataFrame, weights: Sequence[float], seed: int) -> list[Dat
     return df.randomSplit(list(weights), seed)
 
 
-def export_sample(df: DataFrame, fraction: float, max_rows: int, seed: int) -> DataFrame:
+def export_sample(df: DataFrame, key: str, fraction: float, max_rows: int, seed: int) -> DataFrame:
     """Sample on the cluster, cap the rows, and widen types for a desktop tool.
 
+    Rows are drawn by the seeded hash of ``key``, and a cap keeps the smallest draws, so the sample
+    is the same on every layout and never the start of the table.
+
     Decimals become doubles and dates become timestamps at midnight, the types a pandas frame
     holds natively.
     """
@@ -76,7 +79,8 @@ def export_sample(df: DataFrame, fraction: float, max_rows: int, seed: int) -> D
             casts[f.name] = F.col(f.name).cast("double")
         elif isinstance(f.dataType, T.DateType):
             casts[f.name] = F.col(f.name).cast("timestamp")
-    return df.sample(fraction=fraction, seed=seed).limit(max_rows).withColumns(casts)
+    draw = key_uniform(F.col(key), seed)
+    return df.where(draw < fraction).orderBy(draw, key).limit(max_rows).withColumns(casts)
 
 
 def sample_by(df: DataFrame, by: str, fractions: Mapping[str, float], seed: int) -> DataFrame:

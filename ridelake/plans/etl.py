@@ -23,7 +23,7 @@ from ridelake.operators.relational import (
     prefixed,
 )
 from ridelake.sources.raw import read_raw
-from ridelake.sources.workspace import job_path
+from ridelake.sources.workspace import input_tag, job_path
 
 # Fixed-size dimensions: one weather row per day of a year, one row per census block group.
 WEATHER_MAX_ROWS = 10_000
@@ -98,20 +98,21 @@ CLEANERS = {
 }
 
 
-# Session setting naming a folder of cleaned tables (``<dir>/<table>``, as ``ride_data_setup``
-# writes under ``clean/``); when set, jobs read those instead of cleaning the raw files again.
-CLEAN_DIR_CONF = "ridelake.clean.dir"
+# Session setting naming a folder of cleaned tables, such as the ``clean/`` folder that
+# ``ride_data_setup`` writes; when set, jobs read those instead of cleaning the raw files again.
+# The tables of each input folder lie in a folder of their own.
+CLEAN_DIR_CONF = "spark.ridelake.clean.dir"
 
 
 def clean(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Cleaned table ``table``: the written one under ``ridelake.clean.dir`` if that is set,
-    else cleaned lazily from the raw files under ``root``.
+    """Cleaned table ``table``: the written one under ``spark.ridelake.clean.dir`` if that is
+    set, else cleaned lazily from the raw files under ``root``.
 
     Reading the written tables saves each job the de-duplication shuffle of the raw rows.
     """
     clean_dir = spark.conf.get(CLEAN_DIR_CONF, None)
     if clean_dir:
-        return spark.read.parquet(f"{clean_dir.rstrip('/')}/{table}")
+        return spark.read.parquet(f"{clean_dir.rstrip('/')}/{input_tag(root)}/{table}")
     return clean_from_raw(spark, root, table, fmt)
 
 
@@ -301,6 +302,7 @@ def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], database:
     def save(item: tuple[str, DataFrame]) -> None:
         name, df = item
         (_dates_to_timestamps(df).write.mode("overwrite").format("parquet")
+         .option("path", f"{location.rstrip('/')}/{name}")
          .saveAsTable(f"{database}.{name}"))
 
     # Independent tables: save them from a few threads so small ones do not wait on large ones.
@@ -346,7 +348,7 @@ def ride_data_setup(spark: SparkSession, root: str, out: str | None = None,
     same tables and counts as one uninterrupted run.
     """
     base = out or job_path(spark, root, "setup")
-    written: dict[str, str] = {f"clean_{t}": f"{base}/clean/{t}" for t in SETUP_ORDER}
+    written: dict[str, str] = {f"clean_{t}": f"{base}/clean/{input_tag(root)}/{t}" for t in SETUP_ORDER}
 
     def write_clean(table: str) -> None:
         clean_from_raw(spark, root, table).write.mode("overwrite").parquet(

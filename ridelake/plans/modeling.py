@@ -3,7 +3,7 @@ and rides, review topics and artist recommendations.
 
 Splits are drawn from a seeded hash of the ride id (:func:`ridelake.operators.sampling.hash_split`)
 so a ride lands in the same part on every run and layout. A fitted model is reused by the jobs that
-report on it within one application (keyed by application id, input folder and model name); each
+report on it within one application as long as its input files stay the same; each
 fit also saves its model under the output workspace.
 """
 
@@ -21,17 +21,26 @@ from ridelake.ml import regression as reg
 from ridelake.ml import text as txt
 from ridelake.ml.features import colour_count_at_least_two, formula_features, modeling_data
 from ridelake.ml.scoring import load_knots, score_column
+from ridelake.operators.relational import union_all
 from ridelake.operators.sampling import hash_split
 from ridelake.plans.etl import clean, rides_with
 from ridelake.plans.logs import complete_listens
-from ridelake.sources.workspace import checkpoint_dir, job_path
+from ridelake.sources.workspace import checkpoint_dir, job_path, table_path
 
 SEED = 42
 _FITTED: dict[tuple, object] = {}
 
 
+def _input_version(spark: SparkSession, root: str, name: str) -> tuple:
+    """Changes whenever a file of the tables behind the model ``name`` does; reads no data."""
+    tables = ["access_log"] if name == "als" else ["rides", "drivers", "riders", "ride_reviews"]
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    seen = [spark.read.parquet(table_path(root, t)).select(file.alias("file")).distinct() for t in tables]
+    return tuple(union_all(seen).agg(F.count("*"), F.bit_xor("file")).head())
+
+
 def _memo(spark: SparkSession, root: str, name: str, make):
-    key = (spark.sparkContext.applicationId, root, name)
+    key = (spark.sparkContext.applicationId, root, name, _input_version(spark, root, name))
     if key not in _FITTED:
         _FITTED[key] = make()
     return _FITTED[key]

@@ -3,7 +3,7 @@
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir`` (or set with
 ``SparkContext.setCheckpointDir``). Jobs read it from the session. Only when it is unset, as in a
 local test session, a fresh temporary folder is made and registered as the checkpoint folder.
-A caller can point outputs elsewhere with the ``ridelake.output.dir`` session setting.
+A caller can point outputs elsewhere with the ``spark.ridelake.output.dir`` session setting.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "ridelake.output.dir"
+OUTPUT_DIR_CONF = "spark.ridelake.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -27,18 +27,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ridelake-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Root folder for written tables: ``ridelake.output.dir`` if set, else beside the checkpoints."""
+    """Root folder for written tables: ``spark.ridelake.output.dir`` if set, else a folder in the
+    configured checkpoint folder, which later applications find again."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    # The checkpoint folder holds one sub-folder per application; keep outputs next to it.
+    # The context's own checkpoint folder lies below the configured one and ends with the application.
+    base = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
     return _join(base, "ridelake-output")
 
 

@@ -98,6 +98,10 @@ def test_export_sample_bounds_and_types(spark, sf001):
 def test_catalog_tables_read_back_by_name(spark, sf001):
     counts = {r["table_name"]: r["row_count"] for r in etl.publish_catalog_job(spark, sf001).collect()}
     assert set(counts) == set(etl.PUBLISHED)
+    # A new application starts with an empty catalog, but the files are still there.
+    for name in etl.PUBLISHED:
+        spark.sql(f"DROP TABLE {etl.CATALOG_DATABASE}.{name}")
+    assert counts == {r["table_name"]: r["row_count"] for r in etl.publish_catalog_job(spark, sf001).collect()}
     rides = spark.table(f"{etl.CATALOG_DATABASE}.rides")
     assert rides.count() == counts["rides"] == etl.clean(spark, sf001, "rides").count()
     drivers = dict(spark.table(f"{etl.CATALOG_DATABASE}.drivers").dtypes)

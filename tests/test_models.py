@@ -207,3 +207,15 @@ def test_scaled_kmeans_and_two_topic_variants(spark, sf001):
     assert {r["cluster"] for r in scaled.collect()} <= {0, 1, 2}
     two = modeling.review_topics_two(spark, sf001).collect()
     assert {(r["topic"], r["rank"]) for r in two} == {(t, k) for t in range(2) for k in range(1, 11)}
+
+
+def test_fits_follow_changed_input(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    for table in ("drivers", "riders", "ride_reviews"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{root}/{table}.parquet")
+    rides = spark.read.parquet(f"{sf001}/rides.parquet")
+    rides.write.parquet(f"{root}/rides.parquet")
+    before = modeling.duration_isotonic_fit(spark, root).agg({"fitted": "max"}).first()[0]
+    rides.withColumn("duration", rides["duration"] * 10).write.mode("overwrite").parquet(f"{root}/rides.parquet")
+    after = modeling.duration_isotonic_fit(spark, root).agg({"fitted": "max"}).first()[0]
+    assert after == pytest.approx(10 * before)

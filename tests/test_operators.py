@@ -170,9 +170,30 @@ def test_export_sample_caps_and_widens_types(spark):
 
     df = spark.createDataFrame([(i, decimal.Decimal("1.5"), dt.date(2026, 1, 2)) for i in range(1000)],
                                "i int, d decimal(9,6), day date")
-    out = sampling.export_sample(df, 0.5, 100, 3)
+    out = sampling.export_sample(df, "i", 0.5, 100, 3)
     assert dict(out.dtypes) == {"i": "int", "d": "double", "day": "timestamp"}
     assert out.count() == 100
+    again = sampling.export_sample(df.repartition(7), "i", 0.5, 100, 3)
+    assert sorted(r["i"] for r in again.collect()) == sorted(r["i"] for r in out.collect())
+    assert max(r["i"] for r in out.collect()) > 900
+
+
+def test_tables_without_values_keep_their_columns(spark):
+    df = spark.createDataFrame([("a", None), ("b", None)], "g string, v double")
+    assert profiling.histogram(df, "v", 5, "g").columns == ["g", "bin", "lo", "hi", "rides", "density"]
+    assert profiling.kernel_density(df, "v", 5, "g").columns == ["g", "point", "x", "density"]
+    summary = profiling.numeric_summary(df.withColumn("w", F.lit(2)), ["v", "w"]).collect()
+    assert {r["column"]: (r["count"], r["p50"]) for r in summary} == {"v": (0, None), "w": (2, 2.0)}
+
+
+def test_sorted_percentiles_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(10_001).select((F.col("id") * 7919 % 10_001).cast("double").alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = aggregates.exact_percentiles_sorted(df, None, "v", [0.25, 0.5], ["a", "b"]).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (2500.0, 5000.0)
 
 
 def test_top_k_breaks_ties_by_key(spark):
