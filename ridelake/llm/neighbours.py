@@ -27,6 +27,8 @@ LEAF_VECTORS = 800
 RECALL = 0.98
 # Vectors of one leaf that are compared in one task; larger leaves are shared out.
 PART_VECTORS = 20_000
+# Scores that a task holds at a time.
+SCORES = 4_000_000
 # Vectors on which planes are fitted; with fewer than SPLIT of them a node is not split again.
 SAMPLE = 20_000
 SPLIT = 12
@@ -121,6 +123,26 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def best_of(
+    y: np.ndarray, x: np.ndarray, ids: np.ndarray, owner: np.ndarray, search: np.ndarray, k: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``search``, id and cosine of the ``k`` nearest of ``x`` to each of ``y``, ties to the smaller id.
+
+    ``ids`` are those of ``x[owner]``, at least one for each row of ``x``.
+    """
+    rough = y @ x.T
+    # A matrix product rounds equal pairs differently by place, so the choice has some slack and the
+    # scores of the chosen are computed pair by pair.
+    last = np.partition(rough, -k, axis=1)[:, -k] if k < len(x) else np.full(len(y), -np.inf)
+    near = rough >= last[:, None] - 1e-9
+    row, at = np.nonzero(near[:, owner])
+    score = np.einsum("ij,ij->i", y[row], x[owner[at]])
+    order = np.lexsort((ids[at], -score, row))
+    row, at, score = row[order], at[order], score[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return search[row[kept]], ids[at[kept]], score[kept]
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = RECALL) -> DataFrame:
     """``query_id, rank, vec_id, score``: for the rows of ``vectors (vec_id, embedding)`` that
     ``queries`` selects, the ``k`` nearest others found, ties to the smaller id.
@@ -155,16 +177,19 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = REC
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             visited = [shared.value.search(v, leaves) for v in unit(matrix(batch.column("embedding")))]
-            row = np.repeat(np.arange(len(visited)), [len(v) for v in visited])
+            row = pa.array(np.repeat(np.arange(len(visited)), [len(v) for v in visited]))
             tree, leaf = zip(*(pair for v in visited for pair in v)) if visited else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tree, pa.int32()), pa.array(leaf, pa.int64()), batch.column("embedding").take(pa.array(row))],
-                names=["tree", "leaf", "embedding"])
+                [pa.array(tree, pa.int32()), pa.array(leaf, pa.int64()), *(c.take(row) for c in batch.columns)],
+                names=["tree", "leaf", *batch.schema.names])
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     wanted = rows.where(queries).select("vec_id", "embedding")
+    # Searches go by number, so that what is found need not carry the vector searched for.
+    searches = checkpointed(wanted.groupBy("embedding").count().select(
+        F.monotonically_increasing_id().alias("search"), "embedding"))
     placed = distinct.mapInArrow(place, f"tree int, leaf long, embedding {kind}, ids array<long>")
-    visits = wanted.select("embedding").distinct().mapInArrow(visit, f"tree int, leaf long, embedding {kind}")
+    visits = searches.mapInArrow(visit, f"tree int, leaf long, search long, embedding {kind}")
     # A leaf that holds many vectors is cut into parts, and its queries go to each of them.
     parts = F.broadcast(placed.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts")))
     placed = placed.join(parts, ["tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("embedding"), F.col("parts"))).drop("parts")
@@ -173,27 +198,26 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = REC
 
     def rank(asked: pa.Table, there: pa.Table) -> pa.Table:
         """Exact cosines between a leaf's queries and vectors; each query keeps its k + 1 best."""
-        asked, there = asked.combine_chunks(), there.combine_chunks()
         found = []
         if asked.num_rows and there.num_rows:
             ids = there.column("ids").combine_chunks()
-            copies = np.diff(ids.offsets.to_numpy())
-            flat, owner = ids.flatten().to_numpy(), np.repeat(np.arange(len(copies)), copies)
+            flat, owner = ids.flatten().to_numpy(), np.repeat(np.arange(len(ids)), np.diff(ids.offsets.to_numpy()))
             x = unit(matrix(there.column("embedding").combine_chunks()))
-            for q, vector in enumerate(unit(matrix(asked.column("embedding").combine_chunks()))):
-                score = (x @ vector)[owner]
-                best = np.lexsort((flat, -score))[:k + 1]
-                found.append((np.full(len(best), q), flat[best], score[best]))
-        q, vec, score = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 3
-        return pa.table({"embedding": asked.column("embedding").take(pa.array(q)),
-                         "vec_id": pa.array(vec, pa.int64()), "score": pa.array(score, pa.float64())})
+            y = unit(matrix(asked.column("embedding").combine_chunks()))
+            search = asked.column("search").to_numpy()
+            for start in range(0, len(y), step := max(1, SCORES // len(x))):
+                found.append(best_of(y[start:start + step], x, flat, owner, search[start:start + step], k + 1))
+        search, vec, score = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 3
+        return pa.table({"search": pa.array(search, pa.int64()), "vec_id": pa.array(vec, pa.int64()),
+                         "score": pa.array(score, pa.float64())})
 
     scored = (visits.groupBy("tree", "leaf", "part").cogroup(placed.groupBy("tree", "leaf", "part"))
-              .applyInArrow(rank, f"embedding {kind}, vec_id long, score double"))
-    best = scored.groupBy("embedding", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("embedding").orderBy(F.desc("score"), "vec_id")
+              .applyInArrow(rank, "search long, vec_id long, score double"))
+    best = scored.groupBy("search", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("search").orderBy(F.desc("score"), "vec_id")
     best = best.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1).drop("n")
-    pairs = (wanted.withColumnRenamed("vec_id", "query_id").join(best, "embedding").where("query_id <> vec_id")
+    pairs = (wanted.withColumnRenamed("vec_id", "query_id").join(searches, "embedding").drop("embedding")
+             .join(best, "search").where("query_id <> vec_id")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     place_of = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (pairs.withColumn("rank", place_of).where(F.col("rank") <= k)
