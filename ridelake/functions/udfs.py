@@ -1,7 +1,7 @@
 """Python UDF forms of a few column functions, kept as the extension point for logic that has no
 built-in equivalent.
 
-They are null-safe (null in, null out) and Arrow-batched (``useArrow=True``), and each has a
+They are null-safe (null in, null out) and work on whole Arrow batches, and each has a
 native twin (``F.hour``, ``F.weekday``, :func:`ridelake.functions.geo.haversine_m`) that jobs use
 by default: the native form stays inside whole-stage code generation, while any Python UDF adds a
 JVM-to-Python round trip per batch.
@@ -9,8 +9,6 @@ JVM-to-Python round trip per batch.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -23,17 +21,17 @@ from ridelake.functions.geo import EARTH_RADIUS_M
 # workers then need no import path to this package.
 
 def _hour_udf():
-    def hour(ts: _dt.datetime | None) -> int | None:
-        return None if ts is None else ts.hour
+    def hour(ts: pd.Series) -> pd.Series:
+        return ts.dt.hour.astype("Int32")
 
-    return F.udf(hour, IntegerType(), useArrow=True)
+    return F.pandas_udf(hour, IntegerType())
 
 
 def _weekday_udf():
-    def weekday(ts: _dt.datetime | None) -> int | None:
-        return None if ts is None else ts.weekday()
+    def weekday(ts: pd.Series) -> pd.Series:
+        return ts.dt.weekday.astype("Int32")
 
-    return F.udf(weekday, IntegerType(), useArrow=True)
+    return F.pandas_udf(weekday, IntegerType())
 
 
 def _haversine_udf():
@@ -49,7 +47,7 @@ def _haversine_udf():
     return F.pandas_udf(haversine, DoubleType())
 
 
-# Hour of day (0-23) and weekday with Monday 0, as Arrow-batched row UDFs.
+# Hour of day (0-23) and weekday with Monday 0, as pandas UDFs.
 hour_of_day = _hour_udf()
 weekday_monday0 = _weekday_udf()
 # Great-circle metres with numpy over Arrow batches; NaN where an input is null.

@@ -97,9 +97,9 @@ FOREST_ROWS_SQL = (
 FOREST_FEATURES = ["reviewed", "vehicle_year", "vehicle_color_encoded", "CloudCover"]
 
 
-def forest_pipeline(seed: int = 42, encode_colour: bool = True
-                    ) -> tuple[Pipeline, RandomForestClassifier]:
-    """Filter and derive, index and one-hot the colour, assemble, and a random forest.
+def forest_stages(seed: int = 42, encode_colour: bool = True
+                  ) -> tuple[Pipeline, RandomForestClassifier]:
+    """The feature stages (filter and derive, index and one-hot the colour, assemble) and the forest.
 
     Deep trees (depth 20 is in the grid) re-derive every row's node on each level unless node
     ids are cached; caching them, checkpointed every 10 levels into the session's checkpoint
@@ -119,34 +119,38 @@ def forest_pipeline(seed: int = 42, encode_colour: bool = True
         ]
     else:
         inputs.remove("vehicle_color_encoded")
-    stages += [VectorAssembler(inputCols=inputs, outputCol="features"), forest]
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     return Pipeline(stages=stages), forest
 
 
 def tune_forest(train: DataFrame, depths=(5, 10, 20), trees=(20, 50, 100),
                 subsampling=(0.5, 1.0), train_ratio: float = 0.75, seed: int = 42,
                 parallelism: int = 4, encode_colour: bool = True):
-    """Grid-search a forest pipeline by holdout accuracy; returns the fitted split model."""
-    pipe, forest = forest_pipeline(seed, encode_colour)
+    """Grid-search a forest by holdout accuracy, over features that are prepared once.
+
+    Returns the whole fitted pipeline with the best forest last, the accuracy of each grid point,
+    the grid and the estimator it sets.
+    """
+    stages, forest = forest_stages(seed, encode_colour)
+    features = stages.fit(train)
     grid = (ParamGridBuilder().addGrid(forest.maxDepth, list(depths))
             .addGrid(forest.numTrees, list(trees))
             .addGrid(forest.subsamplingRate, list(subsampling)).build())
     ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                            metricName="accuracy")
-    tvs = TrainValidationSplit(estimator=pipe, estimatorParamMaps=grid, evaluator=ev,
+    tvs = TrainValidationSplit(estimator=forest, estimatorParamMaps=grid, evaluator=ev,
                                trainRatio=train_ratio, seed=seed, parallelism=parallelism)
-    model = tvs.fit(train)
-    return model, grid, forest
+    tuned = tvs.fit(features.transform(train).select("label", "features"))
+    return PipelineModel([*features.stages, tuned.bestModel]), tuned.validationMetrics, grid, forest
 
 
-def forest_report(tvs_model, grid, forest) -> list[dict]:
+def forest_report(best: PipelineModel, accuracies: list[float], grid, forest) -> list[dict]:
     """Best parameters, validation accuracy per grid point, label order and importances."""
-    best: PipelineModel = tvs_model.bestModel
     fitted = best.stages[-1]
     indexers = [s for s in best.stages if hasattr(s, "labels")]
     labels = indexers[0].labels if indexers else []
     rows = []
-    for pm, acc in zip(grid, tvs_model.validationMetrics):
+    for pm, acc in zip(grid, accuracies):
         rows.append({
             "item": "validation_accuracy",
             "name": f"maxDepth={pm[forest.maxDepth]},numTrees={pm[forest.numTrees]},"

@@ -45,12 +45,11 @@ def prefixed(df: DataFrame, prefix: str, keep: Iterable[str] = (),
 def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are full copies.
 
-    The rows are hash-partitioned on the key and de-duplicated whole within each partition:
-    one exchange, a hash aggregate (``dropDuplicates(keys)`` would keep ``first`` values and
-    need a sort-based aggregate), and an output partitioned by the key, which later joins and
+    Columns that a job does not use are read and shuffled by none of its stages, since only the key
+    decides which rows repeat. The output is partitioned by the key, which later joins and
     aggregations on that key reuse without another shuffle.
     """
-    return df.repartition(*keys).distinct()
+    return df.repartition(*keys).dropDuplicates(keys)
 
 
 def join_match_flags(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

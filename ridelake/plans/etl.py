@@ -192,10 +192,13 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def clean_job(spark: SparkSession, root: str, table: str, out: str | None = None) -> DataFrame:
-    """Clean one raw table and write it as Parquet under ``out`` (default: the workspace)."""
+def clean_job(spark: SparkSession, root: str, table: str, out: str | None = None,
+              fmt: str = "parquet") -> DataFrame:
+    """Clean one raw table and write it as Parquet under ``out`` (default: the workspace).
+
+    ``fmt`` is the format of the raw files: Parquet, or delimited text (``csv``)."""
     path = out or job_path(spark, root, "clean", table)
-    return _write_parquet(clean_from_raw(spark, root, table), path)
+    return _write_parquet(clean_from_raw(spark, root, table, fmt), path)
 
 
 def clean_drivers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -340,18 +343,20 @@ SETUP_ORDER = ["drivers", "riders", "rides", "ride_routes", "ride_reviews", "wea
 
 
 def ride_data_setup(spark: SparkSession, root: str, out: str | None = None,
-                    database: str = CATALOG_DATABASE, parallel_jobs: int = 4) -> DataFrame:
+                    database: str = CATALOG_DATABASE, parallel_jobs: int = 4,
+                    fmt: str = "parquet") -> DataFrame:
     """Run cleaning, joining and publication in order; return ``output, row_count`` per output.
 
     Every stage reads the previous stage's written files, which keeps plans short and lets a
     stopped run start again from the top: each output is replaced whole, so a rerun ends with the
-    same tables and counts as one uninterrupted run.
+    same tables and counts as one uninterrupted run. ``fmt`` is the format of the raw files:
+    Parquet, or delimited text (``csv``).
     """
     base = out or job_path(spark, root, "setup")
     written: dict[str, str] = {f"clean_{t}": f"{base}/clean/{input_tag(root)}/{t}" for t in SETUP_ORDER}
 
     def write_clean(table: str) -> None:
-        clean_from_raw(spark, root, table).write.mode("overwrite").parquet(
+        clean_from_raw(spark, root, table, fmt).write.mode("overwrite").parquet(
             written[f"clean_{table}"])
 
     # The seven cleaning jobs are independent; submitting them from a few threads lets Spark run

@@ -245,28 +245,28 @@ def _forest(spark: SparkSession, root: str):
         train, test = _split(rows, 0.7)
         kept = train.where(~F.col("cancelled") & F.col("vehicle_year").isNotNull()
                            & F.col("CloudCover").isNotNull())
-        tvs_model, grid, forest = cls.tune_forest(
+        model, accuracies, grid, forest = cls.tune_forest(
             train, seed=SEED, parallelism=min(8, spark.sparkContext.defaultParallelism),
             encode_colour=colour_count_at_least_two(kept))
         path = job_path(spark, root, "models", "rating_forest")
-        tvs_model.bestModel.write().overwrite().save(path)
+        model.write().overwrite().save(path)
         reloaded = PipelineModel.load(path)
         scored = reloaded.transform(test).select(
             "ride_id", F.col("star_rating").cast("int").alias("star_rating"), "prediction")
-        return tvs_model, grid, forest, scored
+        return scored, model, accuracies, grid, forest
 
     return _memo(spark, root, "forest", fit)
 
 
 def rating_forest_tuned(spark: SparkSession, root: str) -> DataFrame:
     """Held-out rides scored by the tuned, saved and reloaded forest pipeline."""
-    return _forest(spark, root)[3]
+    return _forest(spark, root)[0]
 
 
 def rating_forest_report(spark: SparkSession, root: str) -> DataFrame:
     """Best parameters, validation accuracies, colour label order and feature importances."""
-    tvs_model, grid, forest, _ = _forest(spark, root)
-    rows = cls.forest_report(tvs_model, grid, forest)
+    _, *fitted = _forest(spark, root)
+    rows = cls.forest_report(*fitted)
     return spark.createDataFrame([(r["item"], r["name"], r["value"]) for r in rows],
                                  "item string, name string, value double")
 

@@ -120,12 +120,12 @@ def test_setup_rerun_after_a_stop_replaces_outputs(spark, sf001, tmp_path):
 
 
 def test_reloaded_forest_predicts_like_the_fitted_one(spark, sf001):
-    tvs_model, _, _, scored = modeling._forest(spark, sf001)
+    scored, model, *_ = modeling._forest(spark, sf001)
     rows = modeling.rides_with(spark, sf001, drivers=True, reviews=True, weather=True).where(
         F.col("star_rating").isNotNull())
     _, test = modeling._split(rows, 0.7)
     direct = {r["ride_id"]: r["prediction"] for r in
-              tvs_model.bestModel.transform(test).select("ride_id", "prediction").collect()}
+              model.transform(test).select("ride_id", "prediction").collect()}
     reloaded = {r["ride_id"]: r["prediction"] for r in scored.collect()}
     assert direct == reloaded and len(reloaded) > 0
     assert set(reloaded.values()) <= {1.0, 2.0, 3.0, 4.0, 5.0}
@@ -139,6 +139,23 @@ def test_linear_duration_fit_report(spark, sf001):
     assert 0 <= r["slope_p"] <= 1 and 0 <= r["r2_test"] <= 1
 
 
+def test_setup_from_delimited_text_equals_parquet(spark, sf001, tmp_path):
+    from ridelake.sources.raw import read_raw
+    from ridelake.sources.schemas import TEXT_LAYOUT
+
+    # A review made up for the test: quotes, a comma and a backslash must survive the text file.
+    made_up = spark.createDataFrame([("made-up", 'He said "great", then \\\\ left')], "ride_id string, review string")
+    for table, layout in TEXT_LAYOUT.items():
+        raw = read_raw(spark, sf001, table)
+        raw = raw.union(made_up) if table == "ride_reviews" else raw
+        spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        raw.write.options(**layout, **spaces).csv(f"{tmp_path}/raw/{table}")
+        want = etl.CLEANERS[table](raw)
+        got = etl.clean_job(spark, f"{tmp_path}/raw", table, f"{tmp_path}/clean/{table}", "csv")
+        assert got.dtypes == want.dtypes and got.count() == want.count()
+        assert got.exceptAll(want).isEmpty(), table
+
+
 def test_jobs_can_read_written_clean_tables(spark, sf001, tmp_path):
     from ridelake.plans import rides
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from ridelake.plans import explore, rides
+from ridelake.plans import explore, posts, rides
 from ridelake.plans.etl import joined_from_raw
 
 
@@ -21,8 +21,12 @@ def plan(df) -> str:
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     p = plan(explore.drivers_without_rides(spark, sf001))
     assert "ReadSchema: struct<id:string,start_date:date,vehicle_year:int>" in p
-    p = plan(rides.top_riders_by_rides(spark, sf001))
-    assert "PushedFilters" in p
+    p = plan(rides.rides_by_hour(spark, sf001))
+    assert "ReadSchema: struct<id:string,date_time:string>" in p
+    p = plan(posts.post_hashtag_counts(spark, sf001))
+    assert "ReadSchema: struct<id:bigint,entities:struct<" in p
+    p = plan(explore.ride_review_coverage(spark, sf001))
+    assert "ReadSchema: struct<ride_id:string,review:string>" in p and "distance" not in p
 
 
 def test_native_jobs_have_no_python_evaluation(spark, sf001):

@@ -95,11 +95,12 @@ def test_request_answers_once_per_id_across_restarts(spark, sf001):
 def test_request_body_parsing(spark):
     # Request bodies made up for the test.
     bodies = ['{"distance": 6826}', '  {"distance":4157}  ', '{"distance": "4307"}', '{}',
-              '{"distance": null}', '{"distance": 3392', '{"distance": 7957, "client": "k"}']
+              '{"distance": null}', '{"distance": 3392', '{"distance": 7957, "client": "k"}',
+              '{"distance": 5} x', '[{"distance": 5}]', '{"distance": 5}, {"distance": 6}', None, '']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id bigint, body string")
     knots = Knots([0.0, 10000.0], [0.0, 600.0])
     out = answer_requests(spark, df, knots).orderBy("request_id").collect()
-    assert [r["distance"] for r in out] == [6826, 4157, None, None, None, None, 7957]
+    assert [r["distance"] for r in out] == [6826, 4157, None, None, None, None, 7957] + [None] * 5
     assert out[0]["duration"] == 6826 * 0.06 and out[0]["minutes"] == 7
 
 
