@@ -5,8 +5,7 @@ two multinomials, one over trusted documents and one over the whole corpus, divi
 of n-grams. A document is kept if it passes the plain rules and its score reaches a fixed
 threshold, so a rerun decides alike and no document is drawn at random.
 
-The counts cover every document. The trusted side comes from at most ``TRUSTED_DOCUMENTS``
-documents labelled good (those with the smallest hashed ids), so its ids can be broadcast.
+The counts cover every document, and the trusted side every document labelled good.
 """
 
 from __future__ import annotations
@@ -23,10 +22,9 @@ from ridelake.llm.words import WordHashes, windows
 from ridelake.sources.workspace import table_path
 
 BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 20_000
 # Mean log-likelihood ratio per n-gram (nats) below which a text is unlike trusted text.
-LOWEST_RATIO = -0.2
-SMOOTHING = 3.0
+LOWEST_RATIO = -0.15
+SMOOTHING = 8.0
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -63,10 +61,11 @@ def repeated_words(hashes: np.ndarray, n: int = 3) -> int:
 def ngram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``bucket, raw, trusted``: hashed n-gram counts of the corpus and of the trusted documents.
 
-    Each task adds up its own documents first, so a task ships at most one row per bucket.
+    Each task adds up its own documents first, so a task ships at most one row per bucket. Spark
+    broadcasts the trusted ids only while their table is small.
     """
     flagged = docs.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id", F.lit(True).alias("good"))), "doc_id", "left")
+        trusted.select("doc_id", F.lit(True).alias("good")), "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals = WordHashes(), np.zeros((2, BUCKETS), np.int64)
@@ -136,10 +135,9 @@ def judged(text: str, known: WordHashes, ratios: np.ndarray, lowest: float) -> t
             failed, not failed and ratio >= lowest)
 
 
-def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of at most ``most`` documents labelled good, chosen by hashed id."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,6 +45,14 @@ def test_text_unlike_trusted_text_is_rejected(spark, odd_docs):
     assert set(range(31)) <= kept and not any(i and i >= 100 for i in kept)
 
 
+def test_good_documents_outside_the_trusted_ones_are_kept(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    good = quality_rules.trusted_documents(spark.read.parquet(f"{sf001}/labels.parquet"))
+    judged = quality_rules.judge_quality(docs, good.where("doc_id % 4 > 0"), ["doc_id"])
+    others = judged.join(good.where("doc_id % 4 = 0"), "doc_id").where("not base_failed")
+    assert others.count() > 5 and others.where("not kept").isEmpty()
+
+
 def test_odd_rows_keep_their_place(odd_docs, no_docs, ranks):
     jobs = [lambda d: quality_rules.judge_quality(d, d.limit(0), d.columns), lambda d: secret_scan.redact(d),
             lambda d: personal_data.find_personal_data(d, d.columns), lambda d: bpe.encode_texts(d, ranks, d.columns),
