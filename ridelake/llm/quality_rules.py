@@ -61,11 +61,11 @@ def repeated_words(hashes: np.ndarray, n: int = 3) -> int:
 def ngram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``bucket, raw, trusted``: hashed n-gram counts of the corpus and of the trusted documents.
 
-    Each task adds up its own documents first, so a task ships at most one row per bucket. Spark
-    broadcasts the trusted ids only while their table is small.
+    Each task adds up its own documents first, so a task ships at most one row per bucket. The
+    trusted ids grow with the corpus, so they are not broadcast: the texts are shuffled to them once.
     """
     flagged = docs.select("doc_id", "text").join(
-        trusted.select("doc_id", F.lit(True).alias("good")), "doc_id", "left")
+        trusted.select("doc_id", F.lit(True).alias("good")).hint("shuffle_hash"), "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals = WordHashes(), np.zeros((2, BUCKETS), np.int64)
