@@ -55,6 +55,18 @@ def test_crowded_regions_are_cut_without_losing_near_copies(spark):
     assert found.select("key").distinct().count() == 60
 
 
+def test_edits_of_one_original_meet_it_in_a_crowded_region(spark):
+    # Each edit is close enough to the original only, not to the other edits.
+    choose, words = random.Random(3), [f"w{i}" for i in range(400)]
+    texts = {0: " ".join(words)}
+    for i in range(1, 60):
+        places = choose.sample(range(4, 396, 5), 9)
+        texts[i] = " ".join(f"x{i}" if k in places else w for k, w in enumerate(words))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(docs, n=4, most=4000).collect()
+    assert len(rows) == 60 and {r.component_id for r in rows} == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(51, 60)] + [(70, 70)]
     roots = {r.key: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
