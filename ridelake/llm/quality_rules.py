@@ -5,7 +5,8 @@ two multinomials, one over trusted documents and one over the whole corpus, divi
 of n-grams. A document is kept if it passes the plain rules and its score reaches a fixed
 threshold, so a rerun decides alike and no document is drawn at random.
 
-The counts cover every document, and the trusted side every document labelled good.
+The counts cover every distinct text once, and the trusted side those with a copy labelled good. So a
+clean text is not taken for unusual because it occurs in many copies.
 """
 
 from __future__ import annotations
@@ -59,31 +60,41 @@ def repeated_words(hashes: np.ndarray, n: int = 3) -> int:
 
 
 def ngram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``bucket, raw, trusted``: hashed n-gram counts of the corpus and of the trusted documents.
+    """``bucket, raw, trusted``: hashed n-gram counts of all distinct texts and of the trusted ones.
 
-    Each task adds up its own documents first, so a task ships at most one row per bucket. The
-    trusted ids grow with the corpus, so they are not broadcast: the texts are shuffled to them once.
+    Each task adds up its own documents first, so a task ships at most one row per bucket. Of equal
+    texts the one with the smallest id is counted. The chosen ids grow with the corpus, so they are
+    not broadcast: the texts are shuffled to them once.
     """
-    flagged = docs.select("doc_id", "text").join(
-        trusted.select("doc_id", F.lit(True).alias("good")).hint("shuffle_hash"), "doc_id", "left")
+    # A null id stands for itself here.
+    texts = docs.where("text <> ''").select(F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).alias("doc_id"), "text",
+                                            F.xxhash64("text").alias("hash"))
+    labelled = trusted.select("doc_id", F.lit(True).alias("good")).distinct()
+    chosen = (texts.groupBy("hash", "doc_id").agg(F.count("*").alias("rows"))
+              .join(labelled.hint("shuffle_hash"), "doc_id", "left")
+              .groupBy("hash").agg(F.min(F.struct("doc_id", "rows")).alias("one"), F.max("good").alias("good"))
+              .select("hash", "one.doc_id", "one.rows", F.coalesce("good", F.lit(False)).alias("good")))
+    flagged = texts.join(chosen.hint("shuffle_hash"), ["hash", "doc_id"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, totals = WordHashes(), np.zeros((2, BUCKETS), np.int64)
+        known, totals = WordHashes(), np.zeros((2, BUCKETS))
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS).to_pydict()
-                found = [buckets(known.of((t or "").encode().split())) for t in part["text"]]
-                good = [f for f, chosen in zip(found, part["good"]) if chosen]
-                totals[0] += np.bincount(np.concatenate(found), minlength=BUCKETS)
-                if good:
-                    totals[1] += np.bincount(np.concatenate(good), minlength=BUCKETS)
+                found = [buckets(known.of(t.encode().split())) for t in part["text"]]
+                sizes, every = [len(f) for f in found], np.concatenate(found)
+                # Repeated rows share one count.
+                share = np.repeat(1 / np.array(part["rows"]), sizes)
+                totals[0] += np.bincount(every, share, BUCKETS)
+                totals[1] += np.bincount(every, share * np.repeat(part["good"], sizes), BUCKETS)
         used = np.flatnonzero(totals[0])
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])],
             names=["bucket", "raw", "trusted"])
 
-    parts = flagged.select("text", "good").mapInArrow(count, "bucket long, raw long, trusted long")
-    return parts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
+    parts = flagged.select("text", "rows", "good").mapInArrow(count, "bucket long, raw double, trusted double")
+    # Shares add up to whole numbers but for rounding, which must not depend on the order of the tasks.
+    return parts.groupBy("bucket").agg(*[F.round(F.sum(c)).cast("long").alias(c) for c in ("raw", "trusted")])
 
 
 def log_ratios(counts: DataFrame) -> np.ndarray:

@@ -45,6 +45,16 @@ def test_text_unlike_trusted_text_is_rejected(spark, odd_docs):
     assert set(range(31)) <= kept and not any(i and i >= 100 for i in kept)
 
 
+def test_copies_do_not_make_a_clean_text_unusual(spark, odd_docs):
+    clean = odd_docs.where("doc_id = 25").select("text")
+    copies = clean.crossJoin(spark.range(100, 400)).select(F.col("id").alias("doc_id"), "text")
+    docs = odd_docs.select("doc_id", "text").union(copies).union(copies.where("doc_id < 103"))
+    judged = quality_rules.judge_quality(docs, odd_docs.where("doc_id < 20"), ["doc_id"])
+    assert judged.where("doc_id >= 100 and kept").count() == 303
+    once, many = (quality_rules.ngram_counts(d, odd_docs.where("doc_id < 20")) for d in (odd_docs, docs))
+    assert sorted(once.collect()) == sorted(many.collect())
+
+
 def test_good_documents_outside_the_trusted_ones_are_kept(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     good = quality_rules.trusted_documents(spark.read.parquet(f"{sf001}/labels.parquet"))
