@@ -132,6 +132,13 @@ def test_personal_data_equals_a_plain_search(spark):
     assert {r.text: r.s for r in rows} == {t: ",".join(plain_personal(t)) for t in texts}
 
 
+def test_copies_do_not_fill_the_sample_of_numbers(spark):
+    # Made-up phone and part numbers, each text in 200 copies.
+    texts = [(f"call +49 30 123456{i} now",) for i in range(10, 30)] + [(f"part 1234567890{i} here",) for i in range(10, 30)]
+    docs = spark.createDataFrame(texts, "text string").crossJoin(spark.range(200)).select("text")
+    assert personal_data.fit_number_judge(docs, most=100) is not None
+
+
 def test_every_sequence_gets_its_own_slot(odd_docs, no_docs, ranks):
     for count in (1, 2, 5, 1000):
         assert sorted(token_shards.permuted(np.arange(count), count)) == list(range(count))
