@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
-from ridelake.llm import line_dedup
+from ridelake.llm import filter_audit, line_dedup
 
 
 def plain_line_dedup(docs: list[tuple[int, str | None]], min_docs: int = 5) -> dict[int, tuple]:
@@ -41,3 +42,46 @@ def test_repeated_lines_equal_plain_python(spark, odd_docs, no_docs):
         assert got == plain_line_dedup(docs)
     assert line_dedup.drop_repeated_lines(odd_docs).count() == odd_docs.count()
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
+
+
+def plain_audit(docs: list[tuple], labels: dict[int, tuple[int, int]]) -> set[tuple]:
+    fails, parts = {}, {}
+    for i, text, lang in docs:
+        text, words = text or "", re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        fails[i] = {name for name, failed in {
+            "A": len(words) < 100, "B": 100 * len(set(words)) < 80 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 10 * len(text), "D": bool(re.search(r"[#$%&*|]", text)),
+            "E": any(j < i and (t or "") == text for j, t, _ in docs)}.items() if failed}
+        parts.setdefault(lang or "", []).append(i)
+    rows = set()
+    for part, ids in parts.items():
+        removed = {}
+        for order in itertools.permutations("ABCDE"):
+            left = set(ids)
+            for step, name in enumerate(order):
+                gone = {i for i in left if name in fails[i]}
+                redundant = sum(name in fails[i] and i not in left for i in ids)
+                left -= gone
+                removed[order, step] = (name, len(left), len(gone), redundant, sum(fails[i] == {name} for i in ids),
+                                        sum(labels.get(i, (0, 0))[0] for i in gone), sum(labels.get(i, (0, 0))[1] for i in gone))
+        for (order, step), (name, *counts) in removed.items():
+            shapley = sum(r[2] for r in removed.values() if r[0] == name)
+            rows.add((part, "".join(order), step + 1, *counts, shapley))
+    return rows
+
+
+def test_filter_audit_equals_running_every_order(spark, odd_docs, no_docs):
+    choose, docs = random.Random(6), []
+    for i in range(150):
+        words = [f"w{choose.randrange(choose.choice([90, 9000]))}" for _ in range(choose.choice([20, 150, 150]))]
+        text = " ".join(words)
+        text = text.upper() if choose.random() < .2 else text + " #" if choose.random() < .3 else text
+        docs.append((i * 100, docs[-1][1] if docs and choose.random() < .3 else text, choose.choice(["en", "en", "fr", None])))
+    docs += [(15001, None, "en"), (15002, "", "de"), (15003, "", None)]
+    labels = {i: (choose.randrange(2), choose.randrange(2)) for i, _, _ in docs[::2]}
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    marks = spark.createDataFrame([(i, *v) for i, v in labels.items()], "doc_id long, quality int, toxic int")
+    got = [tuple(r) for r in filter_audit.audit_filters(table, marks, width=1000).collect()]
+    assert len(got) == len(set(got)) == 4 * 600 and set(got) == plain_audit(docs, labels)
+    assert filter_audit.audit_filters(odd_docs, marks).count() == 3 * 600
+    assert filter_audit.audit_filters(no_docs, marks).count() == 0
