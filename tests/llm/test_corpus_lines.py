@@ -6,7 +6,7 @@ import itertools
 import random
 import re
 
-from ridelake.llm import filter_audit, line_dedup
+from ridelake.llm import filter_audit, line_dedup, phrases
 
 
 def plain_line_dedup(docs: list[tuple[int, str | None]], min_docs: int = 5) -> dict[int, tuple]:
@@ -85,3 +85,52 @@ def test_filter_audit_equals_running_every_order(spark, odd_docs, no_docs):
     assert len(got) == len(set(got)) == 4 * 600 and set(got) == plain_audit(docs, labels)
     assert filter_audit.audit_filters(odd_docs, marks).count() == 3 * 600
     assert filter_audit.audit_filters(no_docs, marks).count() == 0
+
+
+def plain_phrases(docs: list[tuple], least: int, best: int) -> list[tuple]:
+    counts, sizes = {}, {}
+    for lang, text in docs:
+        lang = lang or "und"
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            sizes[lang] = sizes.get(lang, 0) + len(words)
+            for k in range(1, 6):
+                for i in range(len(words) - k + 1):
+                    key = (lang, *words[i:i + k])
+                    counts[key] = counts.get(key, 0) + 1
+    rows = {}
+    longer = [key for key, a in counts.items() if a >= least and len(key) > 3]
+    for (lang, *words), a in counts.items():
+        if len(words) < 2 or a < least:
+            continue
+        score, k = min((1000 * a * sizes[lang] // (counts[lang, *words[:k]] * counts[lang, *words[k:]]), k) for k in range(1, len(words)))
+        inside = any(key[0] == lang and len(key) - 1 > len(words) and counts[key] >= a
+                     and any(list(key[i:i + len(words)]) == words for i in range(1, len(key))) for key in longer)
+        if not inside:
+            rows.setdefault(lang, []).append(
+                (-score, -a, " ".join(words).encode(), counts[lang, *words[:k]], counts[lang, *words[k:]], sizes[lang]))
+    return sorted((lang, i + 1, p.decode(), -a, left, right, n, -s)
+                  for lang, found in rows.items() for i, (s, a, p, left, right, n) in enumerate(sorted(found)[:best]))
+
+
+def test_phrases_equal_plain_python(spark, odd_docs, no_docs):
+    choose, docs = random.Random(8), []
+    words = ["New", "york", "é", "CITY", "of", "the", "a b", "is", "x", "Z"]
+    for i in range(300):
+        text = " ".join(choose.choice([*words, "new York city", "of the", "q, r", "the end.", "\t", "\n", f"w{i}"]) for _ in range(60))
+        docs.append((choose.choice(["en", "en", "fr", None]), text))
+    docs += [("en", None), ("de", ""), ("en", "the " * 3000)]
+    table = spark.createDataFrame(docs, "lang string, text string")
+    want = plain_phrases(docs, 20, 100)
+    assert len(want) > 150
+    for limits in ({}, {"stretch": 2000, "average": 20, "most": 40}):  # with and without leading words dealt out
+        assert sorted(tuple(r) for r in phrases.mine_phrases(table, 20, 100, **limits).collect()) == want
+    assert phrases.mine_phrases(odd_docs).count() >= 0 and phrases.mine_phrases(no_docs).count() == 0
+
+
+def test_phrase_scores_are_exact_beyond_64_bits(spark):
+    # Made-up counts of a corpus with many billions of words.
+    a, left, right, n = 3_999_999_999, 4_000_000_001, 7_000_000_003, 9_876_543_210_987
+    counts = spark.createDataFrame([("en", "u v", a), ("en", "u", left), ("en", "v", right)], "lang string, phrase string, n long")
+    row = phrases.score_phrases(counts, spark.createDataFrame([("en", n)], "lang string, n long"), 5).head()
+    assert row["score"] == 1000 * a * n // (left * right)
