@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.text import block_group
 from ridelake.operators import profiling as prof
 from ridelake.operators import windows as win
-from ridelake.operators.relational import bounded_broadcast
+from ridelake.operators.relational import bounded_broadcast, semi_join
 from ridelake.plans.etl import (
     WEATHER_MAX_ROWS,
     clean,
@@ -41,6 +41,19 @@ def drivers_without_rides(spark: SparkSession, root: str) -> DataFrame:
     return out.select(F.col("id").alias("driver_id"), "start_date", "vehicle_year")
 
 
+def happy_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Riders who gave five stars and wrote a review on the same ride, to ask for a recommendation.
+
+    Both joins only test whether a match exists, so no rider is multiplied by their rides.
+    """
+    reviews = clean(spark, root, "ride_reviews").where(F.col("review").isNotNull())
+    rides = _rides(spark, root).where(~F.col("cancelled") & (F.col("star_rating") == 5))
+    happy = semi_join(rides, reviews, rides["id"] == reviews["ride_id"])
+    riders = clean(spark, root, "riders")
+    return semi_join(riders, happy, riders["id"] == happy["rider_id"]).select(
+        F.col("id").alias("rider_id"), "first_name", "last_name")
+
+
 def ride_review_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Rides and reviews matched from both sides on the ride id (full outer join).
 

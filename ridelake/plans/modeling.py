@@ -33,7 +33,7 @@ _FITTED: dict[tuple, object] = {}
 
 def _input_version(spark: SparkSession, root: str, name: str) -> tuple:
     """Changes whenever a file of the tables behind the model ``name`` does; reads no data."""
-    tables = ["access_log"] if name == "als" else ["rides", "drivers", "riders", "ride_reviews"]
+    tables = ["access_log"] if name == "als" else ["rides", "drivers", "riders", "ride_reviews", "weather"]
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     seen = [spark.read.parquet(table_path(root, t)).select(file.alias("file")).distinct() for t in tables]
     return tuple(union_all(seen).agg(F.count("*"), F.bit_xor("file")).head())

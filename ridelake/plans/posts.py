@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.relational import dedupe_by_key
+from ridelake.sources.files import read_json_discovered
 from ridelake.sources.raw import read_raw
 from ridelake.sources.schemas import RAW_POSTS
 from ridelake.sources.workspace import job_path
@@ -74,3 +75,31 @@ def posts_json_lines(spark: SparkSession, root: str, out: str | None = None) ->
     lines = spark.read.text(path)
     return lines.select(
         F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("json"))
+
+
+def post_tables(posts: DataFrame) -> dict[str, DataFrame]:
+    """Flat tables of nested posts: ``posts``, ``links`` and ``hashtags``, the last two by list position."""
+    links = posts.select(F.col("id").alias("post_id"), F.posexplode("entities.urls").alias("position", "link"))
+    tags = posts.select(F.col("id").alias("post_id"), F.posexplode("entities.hashtags").alias("position", "hashtag"))
+    return {
+        "posts": posts.select("id", "created_at", "lang", "text", F.col("user.id").alias("author_id"),
+                              F.col("user.screen_name").alias("screen_name"), F.col("user.follower_count").alias("follower_count")),
+        "links": links.select("post_id", "position", "link.url", "link.expanded_url", F.get("link.indices", F.lit(0)).alias("start_index"),
+                              F.get("link.indices", F.lit(1)).alias("end_index")),
+        "hashtags": tags,
+    }
+
+
+def load_posts_json(spark: SparkSession, path: str, out: str) -> dict[str, DataFrame]:
+    """Load JSON lines of undeclared structure, each post once, and store them as flat tables under ``out``."""
+    posts = dedupe_by_key(read_json_discovered(spark, path, RAW_POSTS), ["id"])
+    for name, table in post_tables(posts).items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    return {name: spark.read.parquet(f"{out}/{name}") for name in ("posts", "links", "hashtags")}
+
+
+def posts_json_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every link of every post, after a round through JSON lines whose structure nobody declares."""
+    lines = job_path(spark, root, "posts_delivery")
+    read_raw(spark, root, "posts").write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(lines)
+    return load_posts_json(spark, lines, job_path(spark, root, "posts_tables"))["links"]
