@@ -135,3 +135,19 @@ def test_pipeline_stages_keep_columns_and_odd_rows(spark, odd_docs, no_docs, sf0
     groups = corpus_pipeline.drop_near_duplicates(spark, odd_docs, sf001)
     assert groups.where("doc_id = 3").count() == 1 and groups.where("doc_id = 30").count() == 0
     assert corpus_pipeline.run(spark, sf001).where("n_tokens = 0").count() == 0
+
+
+def test_texts_that_share_a_passage_part_at_deeper_prefixes(spark):
+    # Half of every text is one licence; near copies of a few texts hide among them.
+    choose, licence = random.Random(9), [f"l{i}" for i in range(100)]
+    texts = {i: licence + [f"w{choose.randrange(10 ** 6)}" for _ in range(100)] for i in range(400)}
+    for i in range(20):
+        texts[1000 + i] = [*texts[i][:150], "edited", *texts[i][151:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    sets = near_duplicates.signatures(docs, 4)
+    found = near_duplicates.regions(sets, most=4000).where("crowd is null").groupBy("region").count()
+    shallow = near_duplicates.regions(sets, most=10 ** 9).groupBy("region").count()
+    work = [df.agg(F.sum(F.col("count") * F.col("count"))).head()[0] for df in (found, shallow)]
+    assert work[0] < work[1] / 3
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, n=4, most=4000).collect()}
+    assert groups == {i: i - 1000 if i >= 1000 else i for i in texts}
