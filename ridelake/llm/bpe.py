@@ -36,6 +36,9 @@ OVERLAP = 512
 # A match that ends this close to a chunk's end could be longer in the whole text.
 MARGIN = 4
 
+# The pattern steps back along a run of white space, and millions of characters are too deep for that.
+LONG_WHITE = regex.compile(r"(?<!\s)\s{10000,}")
+
 Describe = Callable[[tiktoken.Encoding, list[int]], tuple]
 
 
@@ -57,6 +60,19 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a whole text, however long its runs of white space are.
+
+    By the pattern such a run is one pre-token, but for its last character where more text follows.
+    """
+    ids, at = [], 0
+    for run in LONG_WHITE.finditer(text) if len(text) >= 10000 else ():
+        end = run.end() - (run.end() < len(text))
+        ids += coder.encode_ordinary(text[at:run.start()]) + coder._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + coder.encode_ordinary(text[at:]) if at else coder.encode_ordinary(text)
+
+
 def ids_only(_: tiktoken.Encoding, ids: list[int]) -> tuple:
     return len(ids), ids
 
@@ -80,7 +96,7 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, keep: list[str], schema: str
     def compute(texts: Iterator[list[str]]) -> Iterator[dict[str, list]]:
         coder = encoding(ranks.value)
         for part in texts:
-            yield dict(zip(names, zip(*(describe(coder, coder.encode_ordinary(t)) for t in part))))
+            yield dict(zip(names, zip(*(describe(coder, encode(coder, t)) for t in part))))
 
     short = add_text_columns(docs.where(~long), schema, compute, keep)
     keep = short.columns[:-len(names)]
@@ -137,7 +153,7 @@ def _encoded_pieces(texts: DataFrame, ranks: Broadcast, chunk: int, overlap: int
     def compute(parts: Iterator[list[str]]) -> Iterator[dict[str, list]]:
         coder = encoding(ranks.value)
         for part in parts:
-            yield {"ids": [coder.encode_ordinary(t) for t in part]}
+            yield {"ids": [encode(coder, t) for t in part]}
 
     return add_text_columns(pieces, "ids array<int>", compute, ["__key", "start"])
 

@@ -20,7 +20,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.bpe import encoding, share_vocabulary, vocabulary_path
+from ridelake.llm.bpe import encode, encoding, share_vocabulary, vocabulary_path
 from ridelake.llm.frames import SLICE_ROWS
 from ridelake.llm.words import mixed
 from ridelake.sources.workspace import output_path, table_path
@@ -71,7 +71,7 @@ def pack(docs: DataFrame, ranks: Broadcast, length: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(start, SLICE_ROWS).to_pydict()
-                found = [np.concatenate([coder.encode_to_numpy(t or "", disallowed_special=()).astype(np.uint16), end])
+                found = [np.concatenate([np.array(encode(coder, t or ""), np.uint16), end])
                          for t in rows["text"]]
                 ends = np.concatenate([ends, len(tokens) + np.cumsum([len(f) for f in found])])
                 tokens, owners = np.concatenate([tokens, *found]), owners + rows["doc_id"]

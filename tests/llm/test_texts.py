@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from ridelake.llm import bpe, personal_data, quality_model, quality_rules, secret_scan, token_shards
@@ -150,3 +151,30 @@ def test_every_sequence_gets_its_own_slot(odd_docs, no_docs, ranks):
     texts = [r.text or "" for r in odd_docs.collect()]
     assert (ids != coder.n_vocab).sum() == sum(len(coder.encode_ordinary(t)) for t in texts)
     assert token_shards.training_order(no_docs, ranks).count() == 0
+
+
+def test_endless_runs_are_encoded_like_any_text(spark, ranks):
+    coder = bpe.encoding(ranks.value)
+    texts = [f"a{run * 3_000_000}{end}" for run, end in ((" ", "b"), ("\n", ""), (" ", "\n!"), ("x", " y"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [[i for part in regex.findall(bpe.PRE_TOKENS, t) for i in coder._encode_single_piece(part)] for t in texts]
+    assert [bpe.encode(coder, t) for t in texts] == want
+    got = {r[0]: tuple(r)[1:] for r in bpe.encode_texts(docs, ranks, ["doc_id"], "n_tokens long, ids string, text string", bpe.digests).collect()}
+    assert got == {i: bpe.digests(coder, ids) for i, ids in enumerate(want)}
+    shards = token_shards.training_order(docs, ranks, length=4096)
+    assert shards.count() >= sum(map(len, want)) / 4096
+
+
+def test_sequences_hold_the_ids_of_every_document_in_order(spark, ranks, odd_docs):
+    coder = bpe.encoding(ranks.value)
+    docs = odd_docs.select("doc_id", "text")
+    parts = {}
+    for r in token_shards.pack(docs, ranks, 64).collect():
+        parts.setdefault(r.part, {})[r.number] = np.frombuffer(r.tokens, "<u2")
+    found = []
+    for rows in parts.values():
+        stream = np.concatenate([rows[i] for i in range(len(rows))])
+        ends = np.flatnonzero(stream == coder.n_vocab)
+        found += [tuple(part[part != coder.n_vocab].tolist()) for part in np.split(stream, ends + 1)]
+    want = [tuple(coder.encode_ordinary(r.text or "")) for r in docs.collect()]
+    assert sorted(f for f in found if f) == sorted(w for w in want if w)
