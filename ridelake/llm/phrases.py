@@ -7,8 +7,8 @@ of times that phrase occurs, and parts below the least frequency are abandoned u
 
 Three things keep the routed data small without changing a count. A first pass counts pairs of
 neighbouring words, and suffixes end before a pair that is too rare to be part of any result. Equal
-suffixes of a stretch of text travel once, with their number. A leading word with more suffixes than
-one task should hold is dealt out to several, whose counts are added up.
+suffixes of a stretch of text travel once, with their number. Where more suffixes share a leading
+word than one task should hold, they are routed by two leading words, and so on.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.frames import SLICE_ROWS, checkpointed
@@ -32,7 +32,7 @@ LONGEST = 5
 # Words that a task looks at together.
 STRETCH = 2_000_000
 # Distinct suffixes that a task sorts together, on average and at most.
-SORTED, MOST_SORTED = 100_000, 500_000
+SORTED, MOST_SORTED = 100_000, 300_000
 # Bits that mark frequent pairs (8 MB). Pairs that share a bit with one only cost some work.
 SLOTS = 1 << 26
 
@@ -130,40 +130,52 @@ def suffixes(docs: DataFrame, frequent: Broadcast, stretch: int = STRETCH) -> Da
     return docs.mapInArrow(run, "lang string, words string, n long")
 
 
-def equal_parts(words: np.ndarray, weight: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+def equal_parts(words: np.ndarray, weight: np.ndarray, least: int, whole: int = 1) -> list[tuple[int, int, int]]:
     """``row, length, count`` of every run of leading words that ``least`` or more rows share.
 
     A multikey quicksort of pointers to the rows of ``words``, where -1 stands after a row's last
-    word. Rows count ``weight`` times.
+    word. Rows count ``weight`` times. Runs of fewer than ``whole`` words are reported at any count.
     """
     parts, left = [], [(np.arange(len(words)), 0)]
     while left:
         rows, depth = left.pop()
-        if weight[rows].sum() < least:
+        enough = least if depth + 1 >= whole else 1
+        if weight[rows].sum() < enough:
             continue
         value = words[rows, depth]
         pivot = value[len(value) // 2]
         left += [(rows[value < pivot], depth), (rows[value > pivot], depth)]
         same = rows[value == pivot]
         count = int(weight[same].sum())
-        if pivot >= 0 and count >= least:
+        if pivot >= 0 and count >= enough:
             parts.append((int(same[0]), depth + 1, count))
             if depth + 1 < words.shape[1]:
                 left.append((same, depth + 1))
     return parts
 
 
+def routed(found: DataFrame, average: int, most: int) -> DataFrame:
+    """``found`` with ``depth, route``: suffixes that share ``depth`` leading words share a route."""
+    def leading(k: int) -> Column:
+        return F.substring_index("words", " ", k)
+
+    buckets = found.count() // average + 1
+    rows = found.select("lang", "words", "n", F.lit(1).alias("depth"), F.pmod(F.xxhash64("lang", leading(1)), F.lit(buckets)).alias("route"))
+    for k in range(1, LONGEST):
+        heavy = checkpointed(rows.where(F.col("depth") == k).groupBy(F.col("lang").alias("heavy_lang"), leading(k).alias("head"))
+                             .agg(F.count("*").alias("size")).where(F.col("size") > most))
+        if heavy.isEmpty():
+            break
+        # Fewer than one in ``most`` rows gives a heavy head.
+        rows = rows.join(F.broadcast(heavy), (F.col("depth") == k) & (F.col("lang") == F.col("heavy_lang")) & (leading(k) == F.col("head")), "left")
+        dealt = F.xxhash64("lang", "head", F.pmod(F.xxhash64(leading(k + 1)), F.ceil(F.col("size") / average)))
+        rows = rows.select("lang", "words", "n", F.when(F.col("size").isNull(), F.col("depth")).otherwise(k + 1).alias("depth"),
+                           F.when(F.col("size").isNull(), F.col("route")).otherwise(dealt).alias("route"))
+    return rows
+
+
 def phrase_counts(found: DataFrame, least: int, average: int = SORTED, most: int = MOST_SORTED) -> DataFrame:
     """``lang, phrase, n`` for every phrase of one to five words with ``n >= least``, from ``suffixes``."""
-    first = F.substring_index("words", " ", 1)
-    total = found.count()
-    leading = found.groupBy("lang", first.alias("first")).agg(F.count("*").alias("size")).where(F.col("size") > most)
-    heavy = leading.select(F.col("lang").alias("heavy_lang"), "first", F.ceil(F.col("size") / average).alias("parts"))
-    # Fewer than total / most leading words are heavy.
-    routed = (found.join(F.broadcast(heavy), (F.col("lang") == F.col("heavy_lang")) & (first == F.col("first")), "left")
-              .select("lang", "words", "n", F.col("parts").isNull().alias("whole"),
-                      F.when(F.col("parts").isNull(), F.pmod(F.xxhash64("lang", first), F.lit(total // average + 1)))
-                      .otherwise(F.xxhash64("lang", "first", F.pmod(F.xxhash64("words"), "parts"))).alias("route")))
 
     def count(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -174,14 +186,15 @@ def phrase_counts(found: DataFrame, least: int, average: int = SORTED, most: int
         words = np.full((len(sizes), LONGEST + 1), -1, np.int64)
         words[:, 0] = table.column("lang").combine_chunks().dictionary_encode().indices.to_numpy()
         words[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1] = codes.indices.to_numpy()
-        enough = least if table.column("whole")[0].as_py() else 1
-        parts = [p for p in equal_parts(words, table.column("n").to_numpy(), enough) if p[1] > 1]
+        # The language comes before the first word.
+        whole = table.column("depth")[0].as_py() + 1
+        parts = [p for p in equal_parts(words, table.column("n").to_numpy(), least, whole) if p[1] > 1]
         names, langs = codes.dictionary.to_pylist(), table.column("lang")
         return pa.table({"lang": pa.array([langs[i].as_py() for i, _, _ in parts], pa.string()),
                          "phrase": pa.array([" ".join([names[c] for c in words[i, 1:k]]) for i, k, _ in parts], pa.string()),
                          "n": pa.array([n for _, _, n in parts], pa.int64())})
 
-    counted = routed.groupBy("whole", "route").applyInArrow(count, "lang string, phrase string, n long")
+    counted = routed(found, average, most).groupBy("depth", "route").applyInArrow(count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
