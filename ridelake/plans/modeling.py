@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import GaussianMixtureModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from ridelake.ml import regression as reg
 from ridelake.ml import text as txt
 from ridelake.ml.features import colour_count_at_least_two, formula_features, modeling_data
 from ridelake.ml.scoring import load_knots, score_column
-from ridelake.operators.relational import union_all
+from ridelake.operators.relational import cached, union_all
 from ridelake.operators.sampling import hash_split
 from ridelake.plans.etl import clean, rides_with
 from ridelake.plans.logs import complete_listens
@@ -29,11 +30,12 @@ from ridelake.sources.workspace import checkpoint_dir, job_path, table_path
 
 SEED = 42
 _FITTED: dict[tuple, object] = {}
+RIDE_TABLES = ["rides", "drivers", "riders", "ride_reviews"]
 
 
 def _input_version(spark: SparkSession, root: str, name: str) -> tuple:
     """Changes whenever a file of the tables behind the model ``name`` does; reads no data."""
-    tables = ["access_log"] if name == "als" else ["rides", "drivers", "riders", "ride_reviews", "weather"]
+    tables = {"als": ["access_log"], "forest": [*RIDE_TABLES, "weather"]}.get(name, RIDE_TABLES)
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     seen = [spark.read.parquet(table_path(root, t)).select(file.alias("file")).distinct() for t in tables]
     return tuple(union_all(seen).agg(F.count("*"), F.bit_xor("file")).head())
@@ -408,8 +410,24 @@ def review_term_counts(spark: SparkSession, root: str) -> DataFrame:
         "counts"))
 
 
+def _theme_vectors(spark: SparkSession, root: str, by_sentence: bool = False) -> DataFrame:
+    """Term counts per review, or per sentence, without terms that a quarter of the reviews hold."""
+    vocab = _vocab(spark, root)
+    shares = _memo(spark, root, "term_shares", lambda: txt.document_shares(_term_vectors(spark, root), vocab))
+    rows = txt.sentences(_reviews(spark, root)) if by_sentence else _reviews(spark, root)
+    return txt.without_common(txt.count_vectors(txt.without_stop_words(txt.word_tokens(rows)), "terms", vocab), shares)
+
+
 def _lda(spark: SparkSession, root: str, k: int):
-    return _memo(spark, root, f"lda{k}", lambda: txt.fit_lda(_term_vectors(spark, root), k, seed=SEED))
+    """Topics of the reviews. They are learned sentence by sentence: one review touches on several
+    themes, a sentence hardly ever."""
+    def fit():
+        counts = F.aggregate(vector_to_array("counts_vec"), F.lit(0.0), lambda total, x: total + x)
+        # A single term shows nothing of what goes together.
+        with cached(_theme_vectors(spark, root, by_sentence=True).where(counts > 1).select("counts_vec")) as rows:
+            return txt.fit_lda(rows, k, seed=SEED, starts=6)
+
+    return _memo(spark, root, f"lda{k}", fit)
 
 
 def review_topics(spark: SparkSession, root: str, k: int = 3, n: int = 10) -> DataFrame:
@@ -418,13 +436,13 @@ def review_topics(spark: SparkSession, root: str, k: int = 3, n: int = 10) -> Da
 
 
 def review_topic_report(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    rows = txt.lda_report(_lda(spark, root, k), _term_vectors(spark, root))
+    rows = txt.lda_report(_lda(spark, root, k), _theme_vectors(spark, root))
     return spark.createDataFrame([(r["item"], r["value"]) for r in rows], "item string, value double")
 
 
 def review_doc_topics(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Each review's mix over the fitted topics."""
-    out = txt.doc_topic_mix(_lda(spark, root, k), _term_vectors(spark, root))
+    out = txt.doc_topic_mix(_lda(spark, root, k), _theme_vectors(spark, root))
     return out.select("ride_id", "topic_mix")
 
 

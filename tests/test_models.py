@@ -186,6 +186,25 @@ def test_recommendations_shape(spark, sf001):
     assert rm["train"]["rows"] > 0 and rm["test"]["rmse"] is not None
 
 
+# Themes of the generated reviews, by what they are about.
+THEMES = ["trunk cup holders windows air freshener interior floor mats seats", "speed lane changes braking turns merging",
+          "podcast playlist radio music volume speakers", "traffic detour pickup navigation route drop-off",
+          "conversation attitude help bags greeting"]
+
+
+def test_each_theme_falls_mainly_in_one_topic(spark, sf001):
+    weights = modeling._lda(spark, sf001, 3).topicsMatrix().toArray()
+    vocab, shares = modeling._vocab(spark, sf001), weights / weights.sum(0)
+    mains = []
+    for theme in THEMES:
+        mass = sum(shares[vocab.index(w)] for w in theme.split() if w in vocab)
+        mains.append(int(mass.argmax()))
+        assert mass.max() > .5 * mass.sum(), theme
+    assert set(mains) == {0, 1, 2}
+    leaders = [r.term for r in modeling.review_topics(spark, sf001).where("rank <= 10").collect()]
+    assert "felt" not in leaders and len(set(leaders)) > 25
+
+
 def test_empty_document_gets_the_prior_topic_mix(spark):
     from pyspark.ml.linalg import Vectors
 
