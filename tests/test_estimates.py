@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelake.ml.bayes import class_chances
 from ridelake.ml.rates import fit_poisson_rate, fit_waiting_times, log_rate
+from ridelake.ml.zones import zone_tree
 from ridelake.operators.bootstrap import resampled_means
 from ridelake.plans import estimates
 from ridelake.plans.etl import clean
@@ -128,3 +129,11 @@ def test_trip_times_beat_half_the_spread(spark, sf001):
     rows = estimates.trip_time_at_booking(spark, sf001).collect()
     actual, guess = (np.array([r[i] for r in rows], float) for i in (1, 2))
     assert len(rows) > 400 and guess.min() >= 0 and np.sqrt(((actual - guess) ** 2).mean()) < .55 * actual.std()
+
+
+def test_zones_with_one_place_are_not_split(spark):
+    df = spark.createDataFrame([(i, 1.0 if i < 5 else 2.0, 3.0) for i in range(12)], "id int, x double, y double")
+    placed, tree = zone_tree(df, "x", "y", 3)
+    assert sorted(tuple(r) for r in tree.collect()) == [
+        (1, None, 0, 12, pytest.approx(19 / 12), 3.0), (2, 1, 1, 5, 1.0, 3.0), (3, 1, 1, 7, 2.0, 3.0)]
+    assert {r.zone for r in placed.collect()} == {2, 3} and zone_tree(df.limit(0), "x", "y", 2)[1].isEmpty()
