@@ -3,7 +3,8 @@
 The first filter of a cascade holds the listed keys. It lets some unlisted keys through; the second
 filter holds those of them that occur in the corpus. It in turn catches some listed keys, which the
 third holds, and so on until a level has no mistakes left. For every key of the corpus the answer
-is then exact, and looking one up takes a few bit tests, no join.
+is then exact, and looking one up takes a few bit tests, no join. Long lists are split by hash into
+several cascades of bounded size.
 """
 
 from __future__ import annotations
@@ -11,24 +12,16 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.frames import checkpointed
-from ridelake.sources.workspace import table_path
 
 BITS_PER_KEY = 12
 HASHES = 6
-# Keys one level may hold: its bits travel with the plan, so their size must stay bounded (6 MB).
+# Keys one cascade is built for: its bits travel in one piece (6 MB), so their size must stay bounded.
 MOST_KEYS = 4_000_000
 
-# Rules for host and path: an address takes the longest one that fits.
-RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
-         "net/es/": "block", "net/fr/": "block"}
-# Hosts with one of these in their name are blocked where no rule fits.
-BLOCKED_TERMS = ("casino", "pills", "spam")
-
-
 @dataclass(frozen=True)
 class Level:
     seed: int
@@ -48,8 +41,6 @@ def places(key: Column, seed: int, words: int) -> list[Column]:
 
 
 def build_level(keys: DataFrame, count: int, seed: int) -> Level:
-    if count > MOST_KEYS:
-        raise ValueError(f"{count} keys do not fit a filter level of {MOST_KEYS}; split the list")
     size = max(1, -(-count * BITS_PER_KEY // 64))
     bits = keys.select(F.explode(F.array(*places(F.col("key"), seed, size))).alias("bit"))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
@@ -71,10 +62,8 @@ class Cascade:
         return found
 
 
-def build_cascade(corpus: DataFrame, listed: Column) -> Cascade:
-    """A cascade for the keys of ``corpus (key)`` for which ``listed`` is true."""
-    marked = corpus.select("key", F.coalesce(listed, F.lit(False)).alias("listed"))
-    inside, outside = marked.where("listed"), marked.where("not listed")
+def build_cascade(inside: DataFrame, outside: DataFrame) -> Cascade:
+    """A cascade that holds the keys ``inside`` and none of those ``outside``."""
     levels: list[Level] = []
     while (count := inside.count()) or not levels:
         levels.append(build_level(inside, count, len(levels)))
@@ -82,6 +71,32 @@ def build_cascade(corpus: DataFrame, listed: Column) -> Cascade:
     return Cascade(levels)
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """Cascades for the parts of a list; a key's hash says which one knows it."""
+    cascades: list[Cascade]
+
+    def holds(self, key: Column) -> Column:
+        found = self.cascades[-1].holds(key)
+        for number, cascade in enumerate(self.cascades[:-1]):
+            found = F.when(part_of(key, len(self.cascades)) == number, cascade.holds(key)).otherwise(found)
+        return found
+
+
+def part_of(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts))
+
+
+def build_filter(corpus: DataFrame, most: int = MOST_KEYS) -> KeyFilter:
+    """A filter for the distinct keys of ``corpus (key, listed)``, of ``most`` keys to a cascade.
+
+    The second level of a cascade holds about one in 200 unlisted keys; it counts towards the bound too."""
+    sizes = corpus.agg(F.count_if("listed").alias("inside"), F.count_if(~F.col("listed")).alias("outside")).head()
+    parts = max(1, -(-max(sizes["inside"], sizes["outside"] // 100) // most))
+    own = [corpus.where(part_of(F.col("key"), parts) == number) for number in range(parts)]
+    return KeyFilter([build_cascade(part.where("listed").select("key"), part.where("not listed").select("key")) for part in own])
+
+
 def host_and_path(url: str = "url") -> tuple[Column, Column]:
     """Lower-case host and path of an address; both empty if it is null or has no ``://``."""
     text = F.coalesce(F.col(url), F.lit(""))
@@ -90,47 +105,41 @@ def host_and_path(url: str = "url") -> tuple[Column, Column]:
     return host, F.regexp_extract(text, part, 2)
 
 
-def rule_keys(host: Column, path: Column, depth: int) -> Column:
-    """All rules that could fit: each tail of the host with each head of the path that ends in ``/``
-    and has at most ``depth`` of them, longest first."""
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    last = F.least(F.size(parts) - 1, F.lit(depth))
-    heads = F.when(last > 0, F.transform(F.sequence(last, F.lit(1), F.lit(-1)), lambda i: F.concat(
+def rule_keys(host: Column, path: Column, labels: int, depth: int) -> Column:
+    """All rules that could fit: each tail of the host of at most ``labels`` labels with each head of
+    the path that ends in ``/`` and has at most ``depth`` of them, longest first."""
+    most = F.least(F.size(F.split(host, r"\.")), F.lit(labels))
+    hosts = F.transform(F.sequence(most, F.lit(1), F.lit(-1)), lambda i: F.call_function("substring_index", host, F.lit("."), -i))
+    parts = F.split(path, "/", depth + 1)
+    heads = F.when(F.size(parts) > 1, F.transform(F.sequence(F.size(parts) - 1, F.lit(1), F.lit(-1)), lambda i: F.concat(
         F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))).otherwise(F.array().cast("array<string>"))
     return F.flatten(F.transform(hosts, lambda h: F.transform(heads, lambda p: F.concat(h, p))))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], blocked_terms: tuple[str, ...]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFrame, most: int = MOST_KEYS) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for each row of ``pages (page_id, url)``.
 
     A rule like ``example.com/en/`` fits a host, all its subdomains and every path that starts with
     its own; rules end in ``/``. Of those that fit, the one with the longest host, then path, wins.
-    Where none fits, ``rule`` is null, and hosts named after a blocked term are blocked. Null and
-    malformed addresses are allowed. Repeated rows are judged each.
+    Where none fits, ``rule`` is null, and the hosts of ``blocked_hosts (host)``, in lower case, are
+    blocked. Null and malformed addresses are allowed; nulls and repeated rows in the list have no
+    effect. Repeated pages are judged each, and hosts may be of any length.
     """
     host, path = host_and_path()
     depth = max((rule.count("/") for rule in rules), default=0)
+    labels = max((rule.split("/")[0].count(".") + 1 for rule in rules), default=1)
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     # The complete key universe: whole hosts, and all rules that some address could fit.
     directory = F.regexp_extract("path", f"^([^/]*/){{0,{depth}}}", 0).alias("path")
     places_seen = checkpointed(parts.select("host", directory).distinct())
-    keys = checkpointed(places_seen.select(F.explode(rule_keys(F.col("host"), F.col("path"), depth)).alias("key")).distinct())
-    hosts = places_seen.select(F.col("host").alias("key")).distinct()
-    allow, block = (build_cascade(keys, F.col("key").isin([r for r, v in rules.items() if v == verdict]))
+    keys = checkpointed(places_seen.select(F.explode(rule_keys(F.col("host"), F.col("path"), labels, depth)).alias("key")).distinct())
+    allow, block = (build_filter(keys.select("key", F.col("key").isin([r for r, v in rules.items() if v == verdict]).alias("listed")), most)
                     for verdict in ("allow", "block"))
-    named = F.lit(False)
-    for term in blocked_terms:
-        named = named | F.col("key").contains(term)
-    unwanted = build_cascade(hosts, named)
+    listed = blocked_hosts.select(F.col("host").alias("key")).where("key <> ''").distinct().withColumn("listed", F.lit(True))
+    hosts = places_seen.select(F.col("host").alias("key")).distinct().join(listed, "key", "left")
+    unwanted = build_filter(checkpointed(hosts.select("key", F.coalesce("listed", F.lit(False)).alias("listed"))), most)
 
-    rule = F.get(F.filter(rule_keys(F.col("host"), F.col("path"), depth), lambda k: allow.holds(k) | block.holds(k)), 0)
-    judged = parts.withColumn("rule", rule)
+    fitting = F.filter(rule_keys(F.col("host"), F.col("path"), labels, depth), lambda k: allow.holds(k) | block.holds(k))
+    judged = parts.withColumn("rule", F.get(fitting, 0))
     verdict = F.when(F.col("rule").isNotNull(), block.holds(F.col("rule"))).otherwise(unwanted.holds(F.col("host")))
     return judged.withColumn("verdict", F.when(verdict, "block").otherwise("allow"))
-
-
-def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page's address is allowed or blocked, and by which rule."""
-    return judge_urls(spark.read.parquet(table_path(sf_dir, "pages")), RULES, BLOCKED_TERMS)

@@ -91,20 +91,50 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert mixing.mix_sources(no_docs, [1, 2]).count() == 0
 
 
-def test_url_rules_and_exact_cascade(spark):
+RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
+
+
+def test_url_rules_and_blocked_hosts(spark):
     urls = {0: "http://WWW.Example.com/en/1", 1: "https://a.example.com/en/", 2: "x://example.com/fr/?q", 3: "http://b.net/es/2",
             4: "http://casino.org/x", 5: None, 6: "no address", 7: "http://example.com", 8: "http://notexample.com/en/1", 9: "http://b.net/de/"}
     pages = spark.createDataFrame(list(urls.items()), "page_id long, url string")
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, url_filter.RULES, ("casino",)).collect()}
+    hosts = spark.createDataFrame([("casino.org",), ("casino.org",), ("unseen.org",), (None,), ("",)], "host string")
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, RULES, hosts).collect()}
     assert got == {
         0: ("www.example.com", "/en/1", "www.example.com/en/", "allow"), 1: ("a.example.com", "/en/", "example.com/en/", "block"),
         2: ("example.com", "/fr/", "com/", "allow"), 3: ("b.net", "/es/2", "net/es/", "block"), 4: ("casino.org", "/x", None, "block"),
         5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("example.com", "", None, "allow"),
         8: ("notexample.com", "/en/1", "com/", "allow"), 9: ("b.net", "/de/", None, "allow")}
-    keys = spark.range(20000).select(F.col("id").cast("string").alias("key"))
-    listed = F.col("key").cast("long") % 7 == 0
-    cascade = url_filter.build_cascade(keys, listed)
-    assert len(cascade.levels) > 1 and keys.where(cascade.holds(F.col("key")) != listed).count() == 0
+    assert url_filter.judge_urls(pages.where("false"), RULES, hosts).count() == 0
+    assert {r.verdict for r in url_filter.judge_urls(pages, {}, hosts.where("false")).collect()} == {"allow"}
+
+
+def test_url_rules_equal_a_search_through_all_rules(spark):
+    choose = random.Random(5)
+    names = [".".join(choose.choices("abc", k=choose.randint(1, 4))) for _ in range(60)]
+    paths = ["/" + "".join(choose.choice("xy") + "/" for _ in range(choose.randint(0, 3))) for _ in range(60)]
+    rules = {choose.choice(names) + choose.choice(paths): choose.choice(["allow", "block"]) for _ in range(25)}
+    blocked = set(names[:20])
+    pages = [(i, choose.choice(names), choose.choice(paths) + choose.choice(["", "x", "z"])) for i in range(800)]
+    pages.append((800, "a." * 12_000 + names[0], "/x/" * 3000))
+
+    def plain(host: str, path: str) -> tuple:
+        fitting = [r for r in rules if ("." + host).endswith("." + r.split("/")[0]) and path.startswith(r[r.index("/"):])]
+        rule = max(fitting, key=lambda r: (len(r.split("/")[0]), len(r)), default=None)
+        return rule, rules[rule] if rule else "block" if host in blocked else "allow"
+
+    urls = spark.createDataFrame([(i, f"http://{host}{path}?q") for i, host, path in pages], "page_id long, url string")
+    hosts = spark.createDataFrame([(h,) for h in blocked], "host string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(urls, rules, hosts).collect()}
+    assert got == {i: plain(host, path) for i, host, path in pages}
+
+
+def test_long_lists_are_split_and_stay_exact(spark):
+    keys = spark.range(20000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
+    for most, parts in ((10_000, 1), (1000, 3)):
+        found = url_filter.build_filter(keys, most)
+        assert len(found.cascades) == parts and max(len(c.levels) for c in found.cascades) > 1
+        assert keys.where(found.holds(F.col("key")) != F.col("listed")).count() == 0
 
 
 def test_neighbours_against_brute_force(spark):

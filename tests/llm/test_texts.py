@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -126,7 +127,8 @@ def plain_personal(text: str) -> list[str]:
 def test_personal_data_equals_a_plain_search(spark):
     # All addresses and numbers here are made up for the test.
     texts = ["a@b.c_d@e.f x@y.z@q.r a@b", "1.2.3.4.5.6.7.8 0001.02.255.0 256.1.1.1 1.2.3", "é𝄞 4111 1111-1111 1111, 79927398713",
-             "+1 (555) 010-9999. +12", "x" * 3000 + "@host.example", "9" * 6000, "1 2 3 4 5 6 7 8 9 0 1 2 3 4", "0" * 16]
+             "+1 (555) 010-9999. +12", "x" * 3000 + "@host.example", "9" * 6000, "1 2 3 4 5 6 7 8 9 0 1 2 3 4", "0" * 16,
+             " ".join(f"j{i}@mail.example 10.{i % 300}.0.1 +1 555 010 {i:04}" for i in range(3000))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     strict = ["email", "ip", "card", "phone"]
     rows = personal_data.find_personal_data(docs, ["text"]).select("text", personal_data.span_list(*strict).alias("s")).collect()
@@ -137,7 +139,25 @@ def test_copies_do_not_fill_the_sample_of_numbers(spark):
     # Made-up phone and part numbers, each text in 200 copies.
     texts = [(f"call +49 30 123456{i} now",) for i in range(10, 30)] + [(f"part 1234567890{i} here",) for i in range(10, 30)]
     docs = spark.createDataFrame(texts, "text string").crossJoin(spark.range(200)).select("text")
-    assert personal_data.fit_number_judge(docs, most=100) is not None
+    assert personal_data.fit_place_judge(docs, most=100) is not None
+
+
+def test_data_in_other_spellings_is_found_by_its_place(spark):
+    # Made-up numbers and addresses: confirmed ones, the same without a valid form, and harmless look-alikes.
+    choose = random.Random(8)
+    digits = lambda n: "".join(choose.choices("123456789", k=n))
+    places = ["please call {} after noon", "her phone {} is new", "write to {} today", "mail {} for help"]
+    strict, hidden, harmless = [], [], []
+    for i in range(1500):
+        number, name = i % 4 < 2, f"user{digits(5)}"
+        strict.append(places[i % 4].format(f"+49 {digits(9)}" if number else f"{name}@mail.example"))
+        if i % 20 == 0:
+            hidden.append(places[i % 4].format(f"030 {digits(8)}" if number else f"{name} (at) mail.example"))
+        harmless.append(["order {} was sent", "the part {} broke", "see table {} below"][i % 3].format(digits(11)))
+    rows = [(t, kind) for kind, texts in (("strict", strict), ("hidden", hidden), ("harmless", harmless)) for t in texts]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "text string, kind string"), ["kind"])
+    shares = {r.kind: r.share for r in found.groupBy("kind").agg(F.avg((F.size("likely") > 0).cast("int")).alias("share")).collect()}
+    assert shares["hidden"] > 0.9 and shares["harmless"] < 0.02 and shares["strict"] == 0
 
 
 def test_every_sequence_gets_its_own_slot(odd_docs, no_docs, ranks):
