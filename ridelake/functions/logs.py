@@ -21,6 +21,10 @@ REQUEST_PATTERN = r'^.*"(GET.*?)".*$'
 LOG_TIME_PATTERN = r"\[([^\]]*)\]"
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 LOG_DAY_FORMAT = "dd/MMM/yyyy"
+# A whole well-formed line. No part holds a double quote, so its parts lie between the quotes.
+LINE_PATTERN = (
+    r'\A[^ "]+ - - \[[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\] '
+    r'"[^ "]+ [^ "]+ [^ "]+" [0-9]+ [0-9]+ "[^"]*" "[^"]*" "USER=[0-9]+"\z')
 
 _INT_TEXT = r"^-?[0-9]+$"
 _BINARY_DIGITS = r"^[01]+$"
@@ -100,3 +104,25 @@ def hour_start_utc(instant: Column) -> Column:
     """Start of the UTC hour holding an instant, independent of the session time zone."""
     secs = F.unix_seconds(instant)
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+
+
+def line_fields(line: Column) -> dict[str, Column]:
+    """Typed fields of a line that has the form of :data:`LINE_PATTERN`; all are null for other lines.
+
+    A number too large for its type or a time that does not exist gives null in its own field only.
+    """
+    parts = F.when(line.rlike(LINE_PATTERN), F.split(line, '"'))
+    client, request, numbers = (F.split(parts[i], " ") for i in (0, 1, 2))
+    target = request[1]
+    return {
+        "client_ip": client[0],
+        "logged_at": log_instant(parts[0]),
+        "method": request[0],
+        "path": F.substring_index(target, "?", 1),
+        "query_string": F.when(target.contains("?"), F.substr(target, F.instr(target, "?") + 1)),
+        "status": numbers[1].try_cast("int"),
+        "bytes": numbers[2].try_cast("bigint"),
+        "referer": F.nullif(parts[3], F.lit("-")),
+        "agent": F.nullif(parts[5], F.lit("-")),
+        "user_id": F.substr(parts[7], F.lit(6)).try_cast("bigint"),
+    }

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.logs import (
     is_listen,
+    line_fields,
     listen_texts,
     listen_values,
     log_day,
+    log_instant,
     log_request,
 )
 from ridelake.operators.aggregates import approx_distinct
@@ -110,3 +112,47 @@ def daily_listeners_approx(spark: SparkSession, root: str, lg_config_k: int = 14
     daily = parsed.groupBy("day").agg(approx_distinct("user", lg_config_k).alias("listeners_approx"))
     return daily.where(F.col("day").isNotNull() & (F.col("listeners_approx") > 0))
 
+
+def listening_sessions(spark: SparkSession, root: str, silence: int = 30 * 60) -> DataFrame:
+    """Each listener's plays grouped into sessions that end when ``silence`` seconds pass without one.
+
+    Two listens in the same stretch of ``silence`` seconds always belong together, so listens are
+    first added up per user and stretch. Only those sums, bounded by the log's time span, are put in
+    order to find the sessions; a user who sends a tenth of the log costs no more than others.
+    """
+    lines = read_raw(spark, root, "access_log").withColumn("at", log_instant(F.col("value")))
+    counted = F.col("user").isNotNull() & F.col("artist").isNotNull() & F.col("playcount").isNotNull() & F.col("at").isNotNull()
+    stretch = F.floor(F.unix_seconds("at") / silence).alias("stretch")
+    heard = parse_listens(lines, keep=("at",)).groupBy("user", stretch, "artist").agg(
+        F.count_if(counted).alias("listens"), F.sum("playcount").alias("plays"),
+        F.min(F.when(counted, F.col("at"))).alias("first"), F.max(F.when(counted, F.col("at"))).alias("last"),
+    ).where("listens > 0")
+    in_order = Window.partitionBy("user").orderBy("stretch")
+    pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
+    begins = F.when(pause.isNull() | (pause > silence), F.col("first"))
+    starts = (heard.groupBy("user", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+              .withColumn("begins", begins)
+              .select("user", "stretch", F.last("begins", ignorenulls=True).over(in_order).alias("session_start")))
+    per_artist = heard.join(starts, ["user", "stretch"]).groupBy("user", "session_start", "artist").agg(
+        F.max("last").alias("last"), F.sum("listens").alias("listens"), F.sum("plays").alias("plays"))
+    return per_artist.groupBy(F.col("user").alias("user_id"), "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("listens").alias("listens"), F.sum("plays").alias("plays"),
+        F.count("*").alias("artists"))
+
+
+def web_log_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every readable line of the log as typed fields; the others are kept unchanged beside them.
+
+    One pass writes both tables: ``readable=true`` holds the typed rows, ``readable=false`` the lines
+    (in ``value``) that a person has to look at. Repeated lines stay repeated.
+    """
+    path = out or job_path(spark, root, "web_log")
+    fields = line_fields(F.col("value"))
+    typed = read_raw(spark, root, "access_log").select("value", *[c.alias(n) for n, c in fields.items()])
+    readable = F.col("logged_at").isNotNull() & F.col("status").isNotNull() & F.col("bytes").isNotNull() & F.col("user_id").isNotNull()
+    judged = typed.withColumn("readable", readable)
+    (judged.select(F.when(~F.col("readable"), F.col("value")).alias("value"),
+                   *[F.when(F.col("readable"), F.col(n)).alias(n) for n in fields], "readable")
+     .write.mode("overwrite").partitionBy("readable").parquet(path))
+    stored = spark.read.schema(judged.schema).parquet(path)
+    return stored.where("readable").select(*fields)
