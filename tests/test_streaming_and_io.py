@@ -127,6 +127,23 @@ def test_upsert_any_order_and_repeats_equals_clean_rides(spark, sf001, tmp_path)
         assert got.exceptAll(want).count() == 0
 
 
+def test_upsert_rewrites_only_buckets_that_change(spark, sf001, tmp_path):
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(tmp_path / "t") for f in names if f.endswith(".parquet")}
+
+    raw = read_raw(spark, sf001, "rides")
+    table = exports.RideTable(spark, str(tmp_path / "t"), buckets=8)
+    assert table.merge_raw(raw) == set(range(8))
+    before, rides = files(), table.read().count()
+    assert table.merge_raw(raw) == set() and files() == before
+    one = raw.where(F.col("distance").isNotNull()).orderBy("id").limit(1).withColumn("distance", F.lit(-5))
+    # A table that is opened again keeps the number of buckets it was made with.
+    changed = exports.RideTable(spark, str(tmp_path / "t"), buckets=3).merge_raw(one)
+    assert len(changed) == 1
+    assert {f.split("bucket=")[1].split("/")[0] for f in files() - before} == {str(b) for b in changed}
+    assert table.read().count() == rides and table.read().where("distance = -5").count() == 1
+
+
 def test_csv_round_trip_keeps_ids_as_text(spark, sf001, tmp_path):
     out = exports.rides_csv_export(spark, sf001, str(tmp_path / "csv"))
     types = dict(out.dtypes)
