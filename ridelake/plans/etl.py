@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.dates import parse_minute_time
 from ridelake.functions.text import block_group
+from ridelake.operators.profiling import profile_columns
 from ridelake.operators.relational import (
     bounded_broadcast,
     dedupe_by_key,
     is_bounded,
     prefixed,
+    union_all,
 )
 from ridelake.sources.raw import read_raw
 from ridelake.sources.workspace import input_tag, job_path
@@ -399,3 +401,25 @@ def ride_data_setup(spark: SparkSession, root: str, out: str | None = None,
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def text_data_setup(spark: SparkSession, text_root: str, out: str | None = None) -> DataFrame:
+    """Run the whole chain from delimited text files; return what was loaded per column of each clean
+    table: type, rows, non-null values and distinct values.
+
+    A column that was shifted, cut or read with the wrong type shows up here at once.
+    """
+    base = out or job_path(spark, text_root, "setup")
+    ride_data_setup(spark, text_root, base, fmt="csv").collect()
+    tables = {t: spark.read.parquet(f"{base}/clean/{input_tag(text_root)}/{t}") for t in SETUP_ORDER}
+    columns = spark.createDataFrame(
+        [(f"clean_{t}", c, kind) for t, df in tables.items() for c, kind in df.dtypes],
+        "output string, column_name string, column_type string")
+    loaded = union_all([
+        profile_columns(df).select(
+            F.lit(f"clean_{t}").alias("output"), F.col("column").alias("column_name"), F.col("rows").alias("row_count"),
+            (F.col("rows") - F.col("missing")).alias("non_null"),
+            (F.col("distinct_values") - (F.col("missing") > 0).cast("int")).alias("distinct_values"))
+        for t, df in tables.items()])
+    # Columns of an empty table have no values to profile, but keep their row.
+    return columns.join(loaded, ["output", "column_name"], "left").fillna(0)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ridelake.sources import schemas
 from ridelake.sources.workspace import table_path
 
+# What an empty field is read as before it becomes null; by default it could not be told from empty text.
+NO_VALUE = "\0null\0"
+
 
 def read_raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
     """One raw table under ``root``: ``{root}/{table}.parquet`` or a text folder ``{root}/{table}``."""
@@ -25,9 +28,7 @@ def read_raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -
         layout = schemas.TEXT_LAYOUT.get(table, {"sep": ",", "header": True})
         return (
             spark.read.schema(schema)
-            .option("sep", layout["sep"])
-            .option("header", layout["header"])
-            .option("mode", "PERMISSIVE")
+            .options(**schemas.TEXT_VALUES, **layout, nullValue=NO_VALUE, mode="PERMISSIVE")
             .csv(f"{root.rstrip('/')}/{table}")
         )
     if fmt == "json":

@@ -122,6 +122,12 @@ TEXT_LAYOUT = {
     "demographics": {"sep": "\t", "header": True},
 }
 
+# How values are written in all text files: quotes are doubled inside quoted values, which may hold line
+# breaks and keep their spaces; null is an empty field and empty text is a pair of quotes. As values may
+# span lines, a file is read by one task, so deliver large tables in many files.
+TEXT_VALUES = {"escape": '"', "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
 # Key columns that identify a row of each raw table.
 KEYS = {
     "drivers": ["id"],

@@ -141,15 +141,15 @@ def test_linear_duration_fit_report(spark, sf001):
 
 def test_setup_from_delimited_text_equals_parquet(spark, sf001, tmp_path):
     from ridelake.sources.raw import read_raw
-    from ridelake.sources.schemas import TEXT_LAYOUT
+    from ridelake.sources.schemas import TEXT_LAYOUT, TEXT_VALUES
 
-    # A review made up for the test: quotes, a comma and a backslash must survive the text file.
-    made_up = spark.createDataFrame([("made-up", 'He said "great", then \\\\ left')], "ride_id string, review string")
+    # Reviews made up for the test: all of these must survive the text file.
+    hard = ['He said "great", then \\ left', "ends with \\", '"', '\\"', "", " ", " a\tb ", "two\nlines", "a\r\nb\rc", "#1", " é🚕", None]
+    made_up = spark.createDataFrame([(f"made-up-{i}", t) for i, t in enumerate(hard)], "ride_id string, review string")
     for table, layout in TEXT_LAYOUT.items():
         raw = read_raw(spark, sf001, table)
         raw = raw.union(made_up) if table == "ride_reviews" else raw
-        spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        raw.write.options(**layout, **spaces).csv(f"{tmp_path}/raw/{table}")
+        raw.write.options(**layout, **TEXT_VALUES).csv(f"{tmp_path}/raw/{table}")
         want = etl.CLEANERS[table](raw)
         got = etl.clean_job(spark, f"{tmp_path}/raw", table, f"{tmp_path}/clean/{table}", "csv")
         assert got.dtypes == want.dtypes and got.count() == want.count()
