@@ -96,6 +96,14 @@ def test_pieces_of_long_texts_encode_like_the_whole(odd_docs, ranks):
         assert coder.decode_bytes(row.ids) == (row.text or "").encode()
 
 
+def test_a_long_run_of_token_starts_is_searched_once(spark):
+    # Made-up tokens: a million characters that begin one again and again, then a whole one.
+    token = ".".join(["eyJ" + "a" * 12, "eyJ" + "b" * 12, "c" * 12])
+    docs = spark.createDataFrame([(1, "eyJ" * 400_000 + " " + token)], "doc_id long, text string")
+    [row] = secret_scan.find_secrets(docs, ["doc_id"]).collect()
+    assert [(s.kind, s.end - s.start) for s in row.secrets] == [("web_token", len(token))]
+
+
 def test_secrets_equal_a_plain_search(spark):
     # All credentials here are made up for the test.
     texts = ['my API_KEY = "abcdef123" and token: abc', "AKIA" + "A1" * 8 + " AKIA12", "f" * 24 + " " + "0" * 23,
