@@ -9,7 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -190,3 +192,26 @@ def ride_zone_tree(spark: SparkSession, root: str, levels: int = 3, out: str | N
     placed, tree = zone_tree(origins, "center_lat", "center_lon", levels)
     placed.select("ride_id", "zone").write.mode("overwrite").parquet(out or job_path(spark, root, "ride_zones"))
     return tree.withColumnRenamed("points", "rides").select("zone", "parent", "level", "rides", "center_lat", "center_lon")
+
+
+def review_five_star_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a reviewed ride got five stars, from the review's words, for rides held out of the fit.
+
+    Words are hashed into a fixed number of features, so the model keeps its size however many
+    different words people use. The fitted pipeline is saved and scores from its saved form.
+    """
+    rides = clean(spark, root, "rides").where("star_rating IS NOT NULL").select(F.col("id").alias("ride_id"), "star_rating")
+    reviews = clean(spark, root, "ride_reviews").where("review IS NOT NULL")
+    rated = rides.join(reviews, "ride_id").withColumn("label", (F.col("star_rating") > 4.5).cast("double"))
+    parted = hash_split(rated, "ride_id", [0.7, 0.3], ["train", "test"], SEED)
+    stages = [
+        RegexTokenizer(inputCol="review", outputCol="words", pattern=txt.WORD_PATTERN, gaps=False),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16, binary=True),
+        LogisticRegression(regParam=0.1, probabilityCol="chances"),
+    ]
+    path = job_path(spark, root, "models", "review_five_star")
+    Pipeline(stages=stages).fit(parted.where("part = 'train'")).write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(parted.where("part = 'test'"))
+    chance = vector_to_array("chances")[1]
+    return scored.select("ride_id", "star_rating", "label", chance.alias("probability"),
+                         (chance > 0.5).cast("double").alias("prediction"))

@@ -1,4 +1,4 @@
-"""Jobs that set each ride against the rides before it: history, overlaps and returning riders.
+"""Jobs that set each ride against the rides before it: history, overlaps, returning riders and demand.
 
 What a ride sees of earlier rides is computed from totals per key and minute or day, so that the
 rides of a busy driver or rider are never gathered in one task.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.relational import cached
 from ridelake.plans.etl import clean
 from ridelake.sources.workspace import job_path
 
@@ -100,3 +101,37 @@ def rider_retention(spark: SparkSession, root: str) -> DataFrame:
     riding = F.coalesce(F.col("active")[F.col("month")], F.lit(0))
     return grid.select("cohort_month", "months_since", "cohort_riders", riding.alias("active_riders"),
                        (riding / F.col("cohort_riders")).alias("retention"))
+
+
+def ride_demand_forecast(spark: SparkSession, root: str, weeks: int = 5, smoothing: int = 4) -> DataFrame:
+    """Rides per service, day and hour of the last four weeks and the coming one, beside what was to be
+    expected from the days before each week.
+
+    The expectation is the mean of the same weekday and hour, drawn towards the hour's mean over all
+    days as if that had been seen on ``smoothing`` more days, since single hours have few rides.
+    """
+    rides = clean(spark, root, "rides").where("date_time IS NOT NULL")
+    # One row per service, day and hour: all that follows works on this small table.
+    demand = rides.groupBy("service", F.to_date("date_time").alias("day"), F.hour("date_time").alias("hour")).agg(F.count("*").alias("rides"))
+    with cached(demand) as demand:
+        span = demand.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        week = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week")
+        starts = span.where("last_day IS NOT NULL").select("*", week).withColumn(
+            "week_start", F.date_add("last_day", 7 * (F.col("week") - weeks + 1) + 1))
+        before = demand.join(F.broadcast(starts), F.col("day") < F.col("week_start")).groupBy(
+            "service", "hour", "week", F.weekday("day").alias("weekday")).agg(F.sum("rides").alias("seen"))
+        hours = before.groupBy("service", "hour", "week").agg(F.sum("seen").alias("seen_at_hour"))
+        grid = (demand.select("service").distinct().crossJoin(F.broadcast(starts))
+                .withColumn("day", F.explode(F.sequence("week_start", F.date_add("week_start", 6))))
+                .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumn("weekday", F.weekday("day")))
+        days = F.datediff("week_start", "first_day")
+        same_weekdays = F.floor(F.datediff("day", "first_day") / 7)
+        mean = F.coalesce("seen_at_hour", F.lit(0)) / days
+        forecast = F.when(days > 0, (F.coalesce("seen", F.lit(0)) + smoothing * mean) / (same_weekdays + smoothing))
+        found = (grid.join(before, ["service", "hour", "week", "weekday"], "left").join(hours, ["service", "hour", "week"], "left")
+                 .join(demand, ["service", "day", "hour"], "left")
+                 .select("service", "day", "hour", F.when(F.col("day") <= F.col("last_day"), F.coalesce("rides", F.lit(0))).alias("rides"),
+                         forecast.alias("forecast")))
+        path = job_path(spark, root, "ride_demand")
+        found.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

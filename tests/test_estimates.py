@@ -137,3 +137,13 @@ def test_zones_with_one_place_are_not_split(spark):
     assert sorted(tuple(r) for r in tree.collect()) == [
         (1, None, 0, 12, pytest.approx(19 / 12), 3.0), (2, 1, 1, 5, 1.0, 3.0), (3, 1, 1, 7, 2.0, 3.0)]
     assert {r.zone for r in placed.collect()} == {2, 3} and zone_tree(df.limit(0), "x", "y", 2)[1].isEmpty()
+
+
+def test_reviews_tell_five_star_rides(spark, sf001):
+    # A few dozen held-out reviews would say little, so this takes the larger tables.
+    rows = estimates.review_five_star_fit(spark, sf001.replace("sf0.01", "sf0.1")).collect()
+    ranks = sorted(rows, key=lambda r: r.probability)
+    good = sum(r.label == 1 for r in rows)
+    auc = (sum(i + 1 for i, r in enumerate(ranks) if r.label == 1) - good * (good + 1) / 2) / (good * (len(rows) - good))
+    assert len(rows) > 1000 and auc > 0.75
+    assert all(r.label == (r.star_rating == 5) and r.prediction == (r.probability > 0.5) for r in rows)
