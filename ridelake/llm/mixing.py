@@ -22,6 +22,8 @@ MOST_COPIES = 3
 SEED = 20
 # Ranks are first counted in so many bins per source; only the bin where a target is met is sorted.
 BINS = 1 << 14
+# Plans of up to so many sources (some 100 MB) are sent to every executor; more are joined by a shuffle.
+SHARED_SOURCES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -94,12 +96,16 @@ def mix_sources(docs: DataFrame, source_weights: list[float], keep: tuple[str, .
     plan = docs.sparkSession.createDataFrame(
         [(p.source, p.size, p.target, p.scale) for p in plans],
         "plan_source string, source_size long, target double, scale double")
+
+    def per_source(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if len(plans) <= SHARED_SOURCES else rows
+
     expected = F.least(F.lit(float(MOST_COPIES)), F.col("scale") * F.col("weight"))
     chance = F.col("expected") - F.col("certain")
     rank = (F.col("draw") / (1 - F.col("draw"))) / (chance / (1 - chance))
 
     def ranked(df: DataFrame) -> DataFrame:
-        return (df.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
+        return (df.join(per_source(plan), F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
                 .withColumn("expected", F.when(F.col("size") > 0, expected).otherwise(0.0))
                 .withColumn("certain", F.floor("expected"))
                 .withColumn("rank", F.when(chance > 0, rank))
@@ -119,7 +125,7 @@ def mix_sources(docs: DataFrame, source_weights: list[float], keep: tuple[str, .
     cuts = docs.sparkSession.createDataFrame(
         [(p.source, *cut.get(p.source, (BINS + 1, 0.0))) for p in plans],
         "cut_source string, cut_bin long, room double")
-    placed = ranked(full if keep else sized).join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("cut_source"))).drop("cut_source")
+    placed = ranked(full if keep else sized).join(per_source(cuts), F.col("source").eqNullSafe(F.col("cut_source"))).drop("cut_source")
     in_cut = F.coalesce(F.col("bin") == F.col("cut_bin"), F.lit(False))
     kept = ["doc_id", "source", "size", "source_size", "target", *keep]
     sure = placed.where(~in_cut).select(*kept, (F.col("certain") + F.coalesce(

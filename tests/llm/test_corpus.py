@@ -79,7 +79,7 @@ def test_targets_share_out_what_full_sources_cannot_take():
     assert mixing.targets([10, 290, 0], [3, 1, 1]) == pytest.approx([30, 270, 0])
 
 
-def test_mix_meets_its_targets(spark, odd_docs, no_docs):
+def test_mix_meets_its_targets(spark, odd_docs, no_docs, monkeypatch):
     rows = [(i, f"s{i % 4}" if i % 4 else None, i % 97) for i in range(8000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
     mixed = mixing.mix_sources(docs, [1, 2, 3])
@@ -89,6 +89,10 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert sorted(mixed.collect()) == sorted(mixing.mix_sources(docs.repartition(7), [1, 2, 3]).collect())
     assert mixing.mix_sources(odd_docs, [1, 2]).count() == odd_docs.count()
     assert mixing.mix_sources(no_docs, [1, 2]).count() == 0
+    # Too many sources to send their plans everywhere: the same mix by a shuffled join.
+    expected = sorted(mixed.collect())
+    monkeypatch.setattr(mixing, "SHARED_SOURCES", 1)
+    assert sorted(mixing.mix_sources(docs, [1, 2, 3]).collect()) == expected
 
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
