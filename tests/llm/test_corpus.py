@@ -46,6 +46,13 @@ def test_near_duplicates_equal_brute_force(spark, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_no_growing_table_is_sent_through_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five {i % 3}") for i in range(9)], "doc_id long, text string")
+    groups = near_duplicates.near_duplicates(docs, n=4)
+    assert len(groups.collect()) == 9
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_crowded_regions_are_cut_without_losing_near_copies(spark):
     words = [f"w{i}" for i in range(400)]
     rows = [(i, " ".join([*words[:i], f"x{i}", *words[i + 1:]])) for i in range(60)]
