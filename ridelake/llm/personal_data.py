@@ -40,8 +40,6 @@ LOOSE = {
     "machine": r"(?<![0-9.,])[0-9]{1,3}(?:\x20?(?:[.,]|[(\[]\.[)\]])\x20?[0-9]{1,3}){3}(?![0-9])",
 }
 
-# Distinct proposals used to fit and calibrate the trees (those with the smallest hashes).
-SAMPLE = 20_000
 PRECISION = 0.9
 # Proposals that must lie above a threshold before their precision counts.
 FEWEST = 50
@@ -202,20 +200,24 @@ def learn_cues(rows: DataFrame) -> dict[str, float]:
     return {r["word"]: math.log((r["right"] + share) / (r["all"] + 1) / share) for r in top if 0 < share}
 
 
-def fit_place_judge(docs: DataFrame, most: int = SAMPLE) -> PlaceJudge | None:
+def distinct_proposals(docs: DataFrame) -> DataFrame:
+    """``order, span, label``: every distinct proposal of the texts with its surroundings, and whether it
+    is confirmed. Copies of a text share their hashes and count once."""
+    text = F.col("text")
+    spans = docs.where(text.isNotNull()).select(F.explode(proposals(text, F.concat(*strict_spans(text).values()))).alias("found"))
+    return spans.select(F.xxhash64("found.span.before", "found.span.value", "found.span.after").alias("order"),
+                        "found.span", F.col("found.confirmed").cast("double").alias("label")).dropDuplicates(["order"])
+
+
+def fit_place_judge(docs: DataFrame) -> PlaceJudge | None:
     """Trees that tell the places of confirmed data from those of other look-alikes; None if the
     texts do not show both.
 
-    Words, trees and threshold are learned from separate proposals. The threshold is the lowest at
+    Words, trees and threshold are learned from separate parts of all distinct proposals. The threshold is the lowest at
     which ``PRECISION`` of the proposals set aside are confirmed. As real data that no strict check
     confirms counts as an error there, the true precision is no lower.
     """
-    text = F.col("text")
-    spans = docs.where(text.isNotNull()).select(F.explode(proposals(text, F.concat(*strict_spans(text).values()))).alias("found"))
-    rows = spans.select(F.xxhash64("found.span.before", "found.span.value", "found.span.after").alias("order"),
-                        "found.span", F.col("found.confirmed").cast("double").alias("label"))
-    # Copies of a text share their hashes; one of them is enough, or they could fill the sample.
-    rows = checkpointed(rows.dropDuplicates(["order"]).orderBy("order").limit(most))
+    rows = checkpointed(distinct_proposals(docs))
     part = F.pmod("order", F.lit(4))
     cues = learn_cues(rows.where(part == 0))
     rated = rows.select(part.alias("part"), "label", *[c.alias(n) for n, c in features(F.col("span"), cues).items()])
@@ -223,7 +225,7 @@ def fit_place_judge(docs: DataFrame, most: int = SAMPLE) -> PlaceJudge | None:
     if fitted.select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTClassifier(labelCol="label", maxIter=8, maxDepth=3, seed=3).fit(vectors.transform(fitted).repartition(1))
+    model = GBTClassifier(labelCol="label", maxIter=8, maxDepth=3, seed=3).fit(vectors.transform(fitted))
     trees = [(weight, parsed_tree(tree.toDebugString.strip().split("\n")[1:]))
              for weight, tree in zip(model.treeWeights, model.trees)]
     judge = PlaceJudge(cues, trees, 1.01)

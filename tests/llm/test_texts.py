@@ -147,7 +147,13 @@ def test_copies_do_not_fill_the_sample_of_numbers(spark):
     # Made-up phone and part numbers, each text in 200 copies.
     texts = [(f"call +49 30 123456{i} now",) for i in range(10, 30)] + [(f"part 1234567890{i} here",) for i in range(10, 30)]
     docs = spark.createDataFrame(texts, "text string").crossJoin(spark.range(200)).select("text")
-    assert personal_data.fit_place_judge(docs, most=100) is not None
+    assert personal_data.fit_place_judge(docs) is not None
+
+
+def test_places_are_learned_from_every_distinct_number(spark):
+    # Made-up part numbers, more than any fixed number of them could stand for.
+    docs = spark.range(25_000).selectExpr("concat('part ', 123456789000 + id, ' here') AS text")
+    assert personal_data.distinct_proposals(docs.union(docs)).count() == 25_000
 
 
 def test_data_in_other_spellings_is_found_by_its_place(spark):
