@@ -106,7 +106,7 @@ def forest_stages(seed: int = 42, encode_colour: bool = True
     folder, halves the tuning time here without changing the model. With a single colour the
     colour stages are left out (its one-hot vector would be empty).
     """
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label", seed=seed,
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=seed,
                                     cacheNodeIds=True, checkpointInterval=10)
     stages = [SQLTransformer(statement=FOREST_ROWS_SQL)]
     inputs = list(FOREST_FEATURES)
@@ -123,6 +123,27 @@ def forest_stages(seed: int = 42, encode_colour: bool = True
     return Pipeline(stages=stages), forest
 
 
+# Rows that a forest is grown from; where there are more, equal ones go in packs.
+FOREST_ROWS = 200_000
+
+
+def packed(rows: DataFrame, most: int = FOREST_ROWS) -> DataFrame:
+    """``rows (label, features)`` with a ``weight``: one each up to ``most`` rows, else packs of equal rows.
+
+    The features have few values, so many rides are alike. A pack counts for all its rows, and none is
+    left out; trees draw packs instead of single rows.
+    """
+    size = -(-rows.count() // most)
+    if size <= 1:
+        return rows.withColumn("weight", F.lit(1.0))
+    groups = rows.groupBy("label", "features").agg(F.count("*").alias("n"))
+    packs = groups.withColumn("pack", F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / size) - 1)))
+    weight = F.least(F.lit(size), F.col("n") - F.col("pack") * size).cast("double")
+    # The groups are few and may lie in one partition.
+    return (packs.select("label", "features", weight.alias("weight"), "pack")
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism, "features", "pack").drop("pack"))
+
+
 def tune_forest(train: DataFrame, depths=(5, 10, 20), trees=(20, 50, 100),
                 subsampling=(0.5, 1.0), train_ratio: float = 0.75, seed: int = 42,
                 parallelism: int = 4, encode_colour: bool = True):
@@ -137,10 +158,10 @@ def tune_forest(train: DataFrame, depths=(5, 10, 20), trees=(20, 50, 100),
             .addGrid(forest.numTrees, list(trees))
             .addGrid(forest.subsamplingRate, list(subsampling)).build())
     ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
-                                           metricName="accuracy")
+                                           metricName="accuracy", weightCol="weight")
     tvs = TrainValidationSplit(estimator=forest, estimatorParamMaps=grid, evaluator=ev,
                                trainRatio=train_ratio, seed=seed, parallelism=parallelism)
-    tuned = tvs.fit(features.transform(train).select("label", "features"))
+    tuned = tvs.fit(packed(features.transform(train).select("label", "features")))
     return PipelineModel([*features.stages, tuned.bestModel]), tuned.validationMetrics, grid, forest
 
 
