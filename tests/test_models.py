@@ -8,9 +8,14 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ridelake.ml import classification, regression, scoring
+from ridelake.ml import text as txt
+from ridelake.ml.classification import packed
+from ridelake.ml.topics import merged_blocks
 from ridelake.plans import etl, modeling
 
 
@@ -238,3 +243,20 @@ def test_fits_follow_changed_input(spark, sf001, tmp_path):
     rides.withColumn("duration", rides["duration"] * 10).write.mode("overwrite").parquet(f"{root}/rides.parquet")
     after = modeling.duration_isotonic_fit(spark, root).agg({"fitted": "max"}).first()[0]
     assert after == pytest.approx(10 * before)
+
+
+def test_packs_of_equal_rows_count_for_all_of_them(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).cast("double").alias("label"),
+                                    array_to_vector(F.array((F.col("id") % 2).cast("double"))).alias("features"))
+    packs = packed(rows, most=50)
+    assert packs.count() <= 50 + 6
+    total = lambda df, weight: {(r.label, r.features): r.n for r in df.groupBy("label", "features").agg(weight.alias("n")).collect()}
+    assert total(packs, F.sum("weight")) == total(rows, F.count("*"))
+
+
+def test_equal_documents_are_fitted_as_one_row(spark):
+    docs = spark.createDataFrame([(Vectors.dense([2.0, 0.0, 1.0]),), (Vectors.dense([0.0, 3.0, 0.0]),)] * 50, ["v"])
+    blocks = merged_blocks(docs, "v").collect()
+    assert sorted(n for b in blocks for n in np.frombuffer(b["copies"])) == [50.0, 50.0]
+    weights = txt.fit_lda(docs, 2, "v").topicsMatrix().toArray()
+    assert weights.sum() == pytest.approx(300 + 6 * 0.05, rel=0.05)  # all words of all copies, and the prior
