@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridelake.ml import classification, regression, scoring
 from ridelake.ml import text as txt
 from ridelake.ml.classification import packed
-from ridelake.ml.topics import merged_blocks
+from ridelake.ml.topics import block_arrays, block_sums, merged_blocks
 from ridelake.plans import etl, modeling
 
 
@@ -260,3 +260,21 @@ def test_equal_documents_are_fitted_as_one_row(spark):
     assert sorted(n for b in blocks for n in np.frombuffer(b["copies"])) == [50.0, 50.0]
     weights = txt.fit_lda(docs, 2, "v").topicsMatrix().toArray()
     assert weights.sum() == pytest.approx(300 + 6 * 0.05, rel=0.05)  # all words of all copies, and the prior
+
+
+def test_blocks_of_documents_list_only_terms_that_occur(spark):
+    docs = spark.createDataFrame([(Vectors.sparse(5000, {i: 1.0, 4000 + i: 2.0, **({999: 3.0} if i % 9 == 0 else {})}),)
+                                  for i in range(300)], ["v"])
+    blocks = merged_blocks(docs, "v").collect()
+    assert sum(len(b["counts"]) for b in blocks) <= 300 * 3 * 4
+    found = set()
+    for places, counts, copies in map(block_arrays, blocks):
+        found |= {frozenset((int(p), float(c)) for p, c in zip(*one) if c) for one in zip(places.T, counts.T)}
+        assert set(copies) == {1.0}
+    assert found == {frozenset({(i, 1.0), (4000 + i, 2.0)} | ({(999, 3.0)} if i % 9 == 0 else set())) for i in range(300)}
+
+
+def test_one_topic_takes_every_count_of_every_start():
+    places, counts, copies = np.array([[0, 2], [1, 0]]), np.array([[1.0, 4.0], [2.0, 0.0]]), np.array([10.0, 1.0])
+    sums = block_sums(places, counts, copies, np.array([[[1.0, 2.0, 3.0]], [[5.0, 1.0, 1.0]]]), 0.05, False)
+    assert sums == pytest.approx(np.array([[[10.0, 20.0, 4.0]]] * 2))
