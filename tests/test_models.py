@@ -278,3 +278,9 @@ def test_one_topic_takes_every_count_of_every_start():
     places, counts, copies = np.array([[0, 2], [1, 0]]), np.array([[1.0, 4.0], [2.0, 0.0]]), np.array([10.0, 1.0])
     sums = block_sums(places, counts, copies, np.array([[[1.0, 2.0, 3.0]], [[5.0, 1.0, 1.0]]]), 0.05, False)
     assert sums == pytest.approx(np.array([[[10.0, 20.0, 4.0]]] * 2))
+
+
+def test_document_shares_count_holders_and_allow_no_documents(spark):
+    docs = spark.createDataFrame([(Vectors.dense([2.0, 0.0]),), (Vectors.sparse(2, {0: 1.0, 1: 1.0}),)], ["v"])
+    assert txt.document_shares(docs, ["a", "b"], "v") == [1.0, 0.5]
+    assert txt.document_shares(docs.limit(0), ["a", "b"], "v") == [0.0, 0.0]
