@@ -280,6 +280,13 @@ def test_one_topic_takes_every_count_of_every_start():
     assert sums == pytest.approx(np.array([[[10.0, 20.0, 4.0]]] * 2))
 
 
+def test_topic_report_measures_perplexity_per_term(spark):
+    docs = spark.createDataFrame([(Vectors.dense([2.0, 0.0, 1.0]),), (Vectors.dense([0.0, 3.0, 0.0]),)] * 5, ["counts_vec"])
+    model = txt.fit_lda(docs, 2)
+    report = {r["item"]: r["value"] for r in txt.lda_report(model, docs)}
+    assert report["log_perplexity"] == pytest.approx(model.logPerplexity(docs), rel=1e-9)
+
+
 def test_document_shares_count_holders_and_allow_no_documents(spark):
     docs = spark.createDataFrame([(Vectors.dense([2.0, 0.0]),), (Vectors.sparse(2, {0: 1.0, 1: 1.0}),)], ["v"])
     assert txt.document_shares(docs, ["a", "b"], "v") == [1.0, 0.5]
