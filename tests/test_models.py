@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from ridelake.ml import classification, regression, scoring
+from ridelake.ml import classification, recommend, regression, scoring
 from ridelake.ml import text as txt
 from ridelake.ml.classification import packed
 from ridelake.ml.topics import block_arrays, block_sums, merged_blocks
@@ -191,6 +191,37 @@ def test_recommendations_shape(spark, sf001):
     assert rm["train"]["rows"] > 0 and rm["test"]["rmse"] is not None
 
 
+@pytest.mark.parametrize("parts", [{}, {"cones": 3, "query_rows": 20, "target_rows": 30}])
+def test_top_matches_equal_scoring_every_pair(spark, parts):
+    rng = np.random.default_rng(5)
+    queries, targets = rng.normal(size=(150, 4)).astype("float32"), rng.normal(size=(400, 4)).astype("float32")
+    queries[:3], targets[:3], queries[3:30] = 0, 0, queries[3]
+    q, t = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id int, features array<float>").repartition(3)
+            for m in (queries, targets))
+    found: dict[int, list] = {}
+    for r in recommend.top_matches(q, t, 5, **parts).orderBy("query", "rank").collect():
+        found.setdefault(r["query"], []).append(r)
+    scores = queries.astype(float) @ targets.T.astype(float)
+    assert set(found) == set(range(150))
+    for i, rows in found.items():
+        assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5] and len({r["target"] for r in rows}) == 5
+        assert [r["score"] for r in rows] == pytest.approx(sorted(scores[i])[:-6:-1], abs=1e-5)
+        assert [r["score"] for r in rows] == pytest.approx([scores[i][r["target"]] for r in rows], abs=1e-5)
+    assert recommend.top_matches(q, t.limit(2), 5, **parts).count() == 300
+    assert recommend.top_matches(q, t.where("false"), 5).count() == recommend.top_matches(q.where("false"), t, 5).count() == 0
+
+
+def test_top_listeners_do_not_pair_all_artists_with_all_listeners(spark, sf001):
+    top = modeling.artist_top_listeners(spark, sf001)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    model = modeling._als(spark, sf001)[0]
+    assert top.count() == 5 * model.itemFactors.count()
+    some = model.itemFactors.select(F.col("id").alias("artist")).orderBy("id").limit(3)
+    listed = {r["artist"] for r in some.collect()}
+    assert sorted(recommend.top_users(model, 5, some).collect()) == sorted(r for r in top.collect() if r["artist"] in listed)
+
+
 # Themes of the generated reviews, by what they are about.
 THEMES = ["trunk cup holders windows air freshener interior floor mats seats", "speed lane changes braking turns merging",
           "podcast playlist radio music volume speakers", "traffic detour pickup navigation route drop-off",
